@@ -23,15 +23,20 @@ SNAPSHOT = "snapshot"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder from `spark.checkpoint.dir`; also installs it for `checkpoint()`."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The cluster's shared folder: `spark.checkpoint.dir`, else the context's checkpoint folder.
+
+    Also installs the folder for `DataFrame.checkpoint` when the context has none yet.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    installed = sc.getCheckpointDir()
+    if installed:
+        return installed.rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
 def warehouse(spark: SparkSession, *parts: str) -> str:
