@@ -17,7 +17,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SNAPSHOT = "snapshot"
 
@@ -50,31 +49,54 @@ def new_run_id() -> str:
 
 
 def write_snapshot(df: DataFrame, table_dir: str, run_id: str | None = None, partitions: int | None = None) -> str:
-    """Write `df` as a new snapshot of the table at `table_dir`; returns the snapshot path."""
+    """Write `df` as a new snapshot of the table at `table_dir`; returns the snapshot path.
+
+    The folder name is the run id plus a random attempt suffix, so a retried run never collides with
+    the folder of an attempt that died before committing.
+    """
     run_id = run_id or new_run_id()
-    path = f"{table_dir.rstrip('/')}/{SNAPSHOT}={run_id}"
+    path = f"{table_dir.rstrip('/')}/{SNAPSHOT}={run_id}.{uuid.uuid4().hex[:8]}"
     out = df.repartition(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(path)
     return path
 
 
-def snapshot_exists(spark: SparkSession, table_dir: str, run_id: str) -> bool:
-    """True when the snapshot `run_id` of the table was fully committed."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{SNAPSHOT}={run_id}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed snapshot of a stored table, without the snapshot column."""
-    all_snaps = spark.read.parquet(table_dir)
-    latest = all_snaps.agg(F.max(SNAPSHOT)).first()[0]
-    return read_snapshot(spark, table_dir, latest)
+def committed_snapshots(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Run id -> path of every committed snapshot (a `_SUCCESS` marker written by the job commit)."""
+    fs, pattern = _fs(spark, f"{table_dir.rstrip('/')}/{SNAPSHOT}=*/_SUCCESS")
+    found = fs.globStatus(pattern) or []
+    out: dict[str, str] = {}
+    for status in found:
+        folder = status.getPath().getParent()
+        run_id = folder.getName().split("=", 1)[1].rsplit(".", 1)[0]
+        out.setdefault(run_id, folder.toString())
+    return out
+
 
+def snapshot_exists(spark: SparkSession, table_dir: str, run_id: str) -> bool:
+    """True when a snapshot of `run_id` was fully committed."""
+    return run_id in committed_snapshots(spark, table_dir)
 
-def read_snapshot(spark: SparkSession, table_dir: str, run_id: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{SNAPSHOT}={run_id}")
+
+def latest_snapshot(spark: SparkSession, table_dir: str, before: str | None = None) -> str | None:
+    """Path of the newest committed snapshot (optionally the newest with run id < `before`)."""
+    snaps = committed_snapshots(spark, table_dir)
+    ids = sorted(r for r in snaps if before is None or r < before)
+    return snaps[ids[-1]] if ids else None
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed snapshot of a stored table."""
+    path = latest_snapshot(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed snapshot under {table_dir}")
+    return spark.read.parquet(path)
 
 
 def replace_table(df: DataFrame, table_dir: str, partitions: int | None = None) -> DataFrame:
