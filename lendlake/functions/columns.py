@@ -69,6 +69,17 @@ def sum_null_as_zero(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in cols])
 
 
+# Money is summed as DECIMAL: the total is then exact and independent of summation order, so rounding
+# it (half away from zero) gives the same cents on every run and every cluster layout.
+MONEY = "decimal(38,6)"
+
+
+def money_total(c: Column | str, digits: int = 2) -> Column:
+    """round(sum of non-null amounts, digits) computed exactly; 0 when there is no amount."""
+    exact = F.coalesce(F.sum(col(c).cast(MONEY)), F.lit(0).cast(MONEY))
+    return F.round(exact, digits).cast("double")
+
+
 def clamp(c: Column | str, lo: float = 0.0, hi: float = 1.0) -> Column:
     return F.greatest(F.least(col(c), F.lit(hi)), F.lit(lo))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.columns import EMPLOYMENT_SENTINEL, days_to_years, safe_ratio
+from lendlake.functions.columns import EMPLOYMENT_SENTINEL, days_to_years, money_total, safe_ratio
 from lendlake.plans.history import is_late, payment_delay
 from lendlake.sources import storage
 from lendlake.sources.tables import read_clean
@@ -74,7 +74,7 @@ def bureau_measures(bureau: DataFrame) -> DataFrame:
     """bureau_credit_count (rows) and bureau_total_debt (rounded sum of known debt) per applicant."""
     return bureau.groupBy(F.col("SK_ID_CURR").alias("sk_id_curr")).agg(
         F.count(F.lit(1)).cast("int").alias("bureau_credit_count"),
-        F.round(F.coalesce(F.sum("AMT_CREDIT_SUM_DEBT"), F.lit(0.0)), 2).alias("bureau_total_debt"),
+        money_total("AMT_CREDIT_SUM_DEBT").alias("bureau_total_debt"),
     )
 
 
@@ -91,7 +91,7 @@ def prior_measures(prev: DataFrame) -> DataFrame:
 def instalment_measures(inst: DataFrame) -> DataFrame:
     """total_payment_amount and late_payment_ratio (unpaid rows count, are not late) per applicant."""
     return inst.groupBy(F.col("SK_ID_CURR").alias("sk_id_curr")).agg(
-        F.round(F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)), 2).alias("total_payment_amount"),
+        money_total("AMT_PAYMENT").alias("total_payment_amount"),
         F.round(F.sum(is_late()) / F.count(F.lit(1)), 4).alias("late_payment_ratio"),
     )
 
