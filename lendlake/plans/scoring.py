@@ -9,9 +9,11 @@ shuffle; every band report is one small aggregate on top of it.
 from __future__ import annotations
 
 import math
+import sys
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,10 @@ from lendlake.plans.mart import analytics_frame
 from lendlake.sources import storage
 from lendlake.sources.tables import read_clean
 
+# Functions of this module run inside Python workers (Arrow batches); ship them by value so executors
+# need only pyspark, numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EXTERNAL_SCORES = ("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3")
 SCORE_COLUMNS = ("sk_id_curr", "default_probability", "risk_score", "risk_band")
 
