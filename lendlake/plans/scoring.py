@@ -49,8 +49,8 @@ def scorecard_probability() -> Column:
     return F.round(F.lit(1.0) - total / F.nullif(n, F.lit(0)), 6)
 
 
-def score_frame(app: DataFrame, split: str | None = None) -> DataFrame:
-    """Scorecard rows for an application frame (SK_ID_CURR and EXT_SOURCE_1..3)."""
+def score_frame(app: DataFrame, split: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scorecard rows for an application frame (SK_ID_CURR and EXT_SOURCE_1..3); `keep` columns ride along."""
     p = scorecard_probability()
     band = risk_band(p, null_band="Medium")
     cols = [F.col("SK_ID_CURR").alias("sk_id_curr")]
@@ -63,18 +63,14 @@ def score_frame(app: DataFrame, split: str | None = None) -> DataFrame:
         band.alias("risk_band"),
         decision(band).alias("decision"),
         predicted_default(p).alias("predicted_default"),
+        *[F.col(c).alias(c.lower()) for c in keep],
     )
 
 
 def train_scores(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Scorecard rows of the labelled applicants, with `extra` application columns kept alongside."""
+    """Scorecard rows of the labelled applicants, with `extra` application columns (lower-cased) alongside."""
     app = read_clean(spark, data_dir, "application_train", ["SK_ID_CURR", *EXTERNAL_SCORES, *extra])
-    scored = score_frame(app)
-    if not extra:
-        return scored
-    kept = app.select(F.col("SK_ID_CURR").alias("sk_id_curr"), *[F.col(c).alias(c.lower()) for c in extra])
-    # both sides come from the same scan; the join on the unique key is planned as one co-partitioned step
-    return scored.join(kept, "sk_id_curr")
+    return score_frame(app, keep=extra)
 
 
 def scorecard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
