@@ -215,33 +215,61 @@ REFERENCES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("installments_payments", "SK_ID_PREV", ("previous_application",)),
 )
 
+QUARANTINED = "quarantined"
+
+
+def _key_status(rows: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
+    """One row per distinct child key: its row count and whether it is an orphan (non-null, no parent)."""
+    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    known = parent_keys.withColumn("_known", F.lit(True))
+    return per_key.join(known, key, "left").select(
+        key, "_n", (F.col(key).isNotNull() & F.col("_known").isNull()).alias("_orphan"))
+
 
 def reference_check_frames(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Count orphan rows and keys per (child, key); optionally store orphans and clean rows per child.
+    """Count orphan rows and keys per (child, key); optionally store each child split into orphans and clean rows.
 
-    Orphans are found per distinct child key first (one row per key, however many rows it has),
-    so the large child table is only joined against the small set of orphan keys.
+    Orphans are decided per distinct child key (one row per key, however many rows it has), so the
+    large child table only meets the small per-key status tables.  When storing, each child is
+    written once, partitioned by `quarantined`: orphan rows (an orphan in any checked key) and clean
+    rows land in separate folders of the same snapshot.
     """
-    parts = []
-    for child, key, parents in REFERENCES:
+    children: dict[str, list[str]] = {}
+    for child, key, _ in REFERENCES:
+        children.setdefault(child, []).append(key)
+    parents = {(c, k): p for c, k, p in REFERENCES}
+    counts = []
+    for child, keys in children.items():
         rows = read_raw(spark, data_dir, child)
-        parent_keys = union_all([read_raw(spark, data_dir, p, [key]) for p in parents]).distinct()
-        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        orphan_keys = per_key.filter(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
-        total = rows.agg(F.count(F.lit(1))).scalar()
-        parts.append(orphan_keys.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).alias("orphan_keys"),
-        ).select(F.lit(child).alias("table_name"), F.lit(key).alias("key_column"),
-                 total.alias("child_rows"), "orphan_rows", "orphan_keys"))
+        flagged = rows
+        orphan_any = F.lit(False)
+        statuses = []
+        for key in keys:
+            parent_keys = union_all([read_raw(spark, data_dir, p, [key]) for p in parents[(child, key)]]).distinct()
+            # one row per distinct key; kept for the counts and the row flags (recomputed if an executor is lost)
+            status = _key_status(rows, key, parent_keys).persist()
+            statuses.append(status)
+            c = status.agg(
+                F.sum("_n").cast("bigint").alias("child_rows"),
+                F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                F.count(F.when(F.col("_orphan"), 1)).alias("orphan_keys"),
+            ).first()
+            counts.append((child, key, c["child_rows"] or 0, c["orphan_rows"], c["orphan_keys"]))
+            if out_root is not None:
+                orphans = status.filter("_orphan").select(key, F.lit(True).alias(f"_orphan_{key}"))
+                flagged = flagged.join(orphans, key, "left")
+                orphan_any = orphan_any | F.coalesce(F.col(f"_orphan_{key}"), F.lit(False))
         if out_root is not None:
-            marked = rows.join(orphan_keys.select(key, F.lit(True).alias("_orphan")), key, "left")
-            orphan = F.coalesce(F.col("_orphan"), F.lit(False))
-            storage.replace_table(marked.filter(orphan).drop("_orphan"), f"{out_root}/quarantine/{child}_{key.lower()}")
-            storage.replace_table(marked.filter(~orphan).drop("_orphan"), f"{out_root}/clean/{child}_{key.lower()}")
-    return union_all(parts)
+            # every task writes its own rows into the two folders; no shuffle by the flag
+            out = flagged.select(*rows.columns, orphan_any.alias(QUARANTINED))
+            storage.write_snapshot(out, f"{out_root}/{child}", partition_by=(QUARANTINED,))
+        for status in statuses:
+            status.unpersist()
+    # one summary row per (child, key): a fixed, schema-sized result
+    return spark.createDataFrame(
+        counts, "table_name string, key_column string, child_rows bigint, orphan_rows bigint, orphan_keys bigint")
 
 
 def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphan counts per child table and key; orphan rows quarantined and clean rows stored separately."""
+    """Orphan counts per child table and key; each child stored with orphans and clean rows in separate folders."""
     return reference_check_frames(spark, data_dir, storage.warehouse(spark, "reference_check"))

@@ -1,7 +1,8 @@
 """Stored tables as immutable snapshots in a shared folder.
 
 A job that "replaces" a stored table writes a new snapshot folder
-`<root>/<table>/snapshot=<run id>` and readers take the newest committed snapshot.
+`<root>/<table>/snapshot=<run id>.<attempt>` and readers take the newest committed snapshot
+(one whose job commit wrote the `_SUCCESS` marker).
 Nothing is deleted: a rerun never appends to the old rows and never removes
 files it did not write itself, and a job that dies half way leaves only an
 uncommitted `_temporary` folder that readers ignore.
@@ -48,7 +49,8 @@ def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, table_dir: str, run_id: str | None = None, partitions: int | None = None) -> str:
+def write_snapshot(df: DataFrame, table_dir: str, run_id: str | None = None, partitions: int | None = None,
+                   partition_by: tuple[str, ...] = ()) -> str:
     """Write `df` as a new snapshot of the table at `table_dir`; returns the snapshot path.
 
     The folder name is the run id plus a random attempt suffix, so a retried run never collides with
@@ -57,7 +59,10 @@ def write_snapshot(df: DataFrame, table_dir: str, run_id: str | None = None, par
     run_id = run_id or new_run_id()
     path = f"{table_dir.rstrip('/')}/{SNAPSHOT}={run_id}.{uuid.uuid4().hex[:8]}"
     out = df.repartition(partitions) if partitions else df
-    out.write.mode("errorifexists").parquet(path)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
