@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import EMPLOYMENT_SENTINEL
 from lendlake.operators import profile as P
 from lendlake.sources import storage
-from lendlake.sources.tables import LENDING_TABLES, finite_or_null, read_clean, read_raw, union_all
+from lendlake.sources.tables import LENDING_TABLES, finite_or_null, read_clean, read_raw, table_path, union_all
 
 # Tables holding each key column, for key and reference checks.
 KEY_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -176,6 +176,27 @@ def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table: whether its file exists, can be read with the declared schema and holds rows."""
+    rows = []
+    for t in (*LENDING_TABLES, "chat_messages"):
+        path = table_path(data_dir, t)
+        fs, p = storage.filesystem(spark, path)
+        exists = bool(fs.exists(p))
+        readable, non_empty, columns = False, False, None
+        if exists:
+            try:
+                df = read_raw(spark, data_dir, t)
+                columns = len(spark.read.parquet(path).columns)
+                non_empty = df.limit(1).count() > 0
+                readable = True
+            except Exception:
+                readable = False
+        rows.append((t, exists, readable, non_empty, columns))
+    return spark.createDataFrame(
+        rows, "table_name string, exists boolean, readable boolean, non_empty boolean, column_count int")
+
+
 def ingest_table(spark: SparkSession, data_dir: str, name: str, out_root: str) -> DataFrame:
     """Read one raw table with its declared schema, lower-case names, non-finite doubles to NULL, store it."""
     raw = read_raw(spark, data_dir, name)

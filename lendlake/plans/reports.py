@@ -529,3 +529,38 @@ def default_rate_by_bureau_overdue(spark: SparkSession, data_dir: str) -> DataFr
         (F.sum(F.col("n") * F.col("TARGET")) / F.sum("n")).alias("default_rate"),
     )
     return rep.orderBy(F.desc("flag"), "value")
+
+
+# ---------------------------------------------------------------- report extremes
+
+
+def extremes(report: DataFrame, name: str, segment: str, rate: str = "default_rate_pct",
+             count: str = "applicant_count") -> DataFrame:
+    """Highest and lowest segment of one grouped report by rate (ties: more applicants, then name)."""
+    seg = F.struct(F.col(segment).cast("string").alias("segment"), F.col(count).alias("applicant_count"),
+                   F.col(rate).alias("default_rate_pct"))
+    picked = report.agg(
+        F.max_by(seg, F.struct(F.col(rate), F.col(count), F.col(segment))).alias("highest"),
+        F.min_by(seg, F.struct(F.col(rate), -F.col(count), F.col(segment))).alias("lowest"),
+    )
+    return picked.select(F.explode(F.array(
+        F.struct(F.lit("highest").alias("extreme"), F.col("highest").alias("s")),
+        F.struct(F.lit("lowest").alias("extreme"), F.col("lowest").alias("s")),
+    )).alias("e")).select(F.lit(name).alias("report"), "e.extreme", "e.s.segment", "e.s.applicant_count",
+                          "e.s.default_rate_pct")
+
+
+def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest default-rate segment of each segment report, with its applicant count."""
+    parts = [
+        extremes(default_rate_by_education(spark, data_dir, min_income=None), "education", "name_education_type"),
+        extremes(default_rate_by_income_tier(spark, data_dir), "income_tier", "income_tier"),
+        extremes(default_rate_by_leverage(spark, data_dir), "leverage", "leverage_bracket"),
+        extremes(default_rate_by_refusal_history(spark, data_dir), "refusal_history", "refusal_history_group"),
+        extremes(default_rate_by_delinquency_tier(spark, data_dir), "delinquency", "delinquency_tier"),
+        extremes(bureau_prior_history_profile(spark, data_dir), "credit_history", "credit_history_profile"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

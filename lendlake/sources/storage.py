@@ -66,7 +66,8 @@ def write_snapshot(df: DataFrame, table_dir: str, run_id: str | None = None, par
     return path
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of `path` and the path object (for existence checks and listings)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -74,7 +75,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_snapshots(spark: SparkSession, table_dir: str) -> dict[str, str]:
     """Run id -> path of every committed snapshot (a `_SUCCESS` marker written by the job commit)."""
-    fs, pattern = _fs(spark, f"{table_dir.rstrip('/')}/{SNAPSHOT}=*/_SUCCESS")
+    fs, pattern = filesystem(spark, f"{table_dir.rstrip('/')}/{SNAPSHOT}=*/_SUCCESS")
     found = fs.globStatus(pattern) or []
     out: dict[str, str] = {}
     for status in found:

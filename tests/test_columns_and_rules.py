@@ -68,3 +68,18 @@ def test_years_and_sentinel(spark):
     row = df.select(C.days_to_years("b").alias("y"), C.null_if_sentinel("e").alias("e")).first()
     assert row.y == pytest.approx(3652 / 365.25) and row.e is None
     assert df.select(F.round(C.days_to_years("b"), 1)).first()[0] == 10.0
+
+
+def test_extremes_pick_highest_and_lowest_with_ties(spark):
+    rep = spark.createDataFrame([("a", 10, 5.0), ("b", 30, 5.0), ("c", 5, 1.0), ("d", 50, 1.0)],
+                                "seg string, applicant_count bigint, default_rate_pct double")
+    got = {r.extreme: (r.segment, r.applicant_count) for r in reports.extremes(rep, "r", "seg").collect()}
+    assert got == {"highest": ("b", 30), "lowest": ("d", 50)}
+
+
+def test_segment_extremes_agree_with_their_reports(spark, sf001):
+    ext = {(r.report, r.extreme): r for r in reports.segment_extremes(spark, sf001).collect()}
+    tiers = reports.default_rate_by_income_tier(spark, sf001).toPandas()
+    top = tiers.sort_values(["default_rate_pct", "applicant_count"], ascending=False).iloc[0]
+    assert ext[("income_tier", "highest")].segment == top.income_tier
+    assert ext[("income_tier", "highest")].default_rate_pct == top.default_rate_pct

@@ -113,3 +113,21 @@ def test_stratified_split_is_reproducible_and_stratified(spark, sf001):
     for _, grp in a.groupby("TARGET"):
         share = (grp.split == "train").mean()
         assert abs(share - 0.8) <= 2.0 / len(grp) + 0.02
+
+
+def test_table_health_reports_missing_empty_and_broken(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([], quality_schema("application_train")).write.parquet(f"{folder}/application_train.parquet")
+    # a deliberately corrupted file, made up for the test
+    (tmp_path / "bureau.parquet").write_text("not parquet")
+    rows = {r.table_name: r for r in quality.table_health(spark, folder).collect()}
+    assert (rows["application_train"].exists, rows["application_train"].readable,
+            rows["application_train"].non_empty) == (True, True, False)
+    assert (rows["bureau"].exists, rows["bureau"].readable) == (True, False)
+    assert not rows["installments_payments"].exists
+
+
+def quality_schema(name: str) -> str:
+    from lendlake.sources.tables import RAW_SCHEMAS
+
+    return RAW_SCHEMAS[name]
