@@ -10,7 +10,7 @@ import pytest
 
 from lendlake.operators import profile as P
 from lendlake.plans import evaluation, quality
-from lendlake.sources.tables import LENDING_TABLES, read_raw
+from lendlake.sources.tables import LENDING_TABLES, RAW_SCHEMAS, read_raw
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -117,7 +117,7 @@ def test_stratified_split_is_reproducible_and_stratified(spark, sf001):
 
 def test_table_health_reports_missing_empty_and_broken(spark, tmp_path):
     folder = str(tmp_path)
-    spark.createDataFrame([], quality_schema("application_train")).write.parquet(f"{folder}/application_train.parquet")
+    spark.createDataFrame([], RAW_SCHEMAS["application_train"]).write.parquet(f"{folder}/application_train.parquet")
     # a deliberately corrupted file, made up for the test
     (tmp_path / "bureau.parquet").write_text("not parquet")
     rows = {r.table_name: r for r in quality.table_health(spark, folder).collect()}
@@ -125,9 +125,3 @@ def test_table_health_reports_missing_empty_and_broken(spark, tmp_path):
             rows["application_train"].non_empty) == (True, True, False)
     assert (rows["bureau"].exists, rows["bureau"].readable) == (True, False)
     assert not rows["installments_payments"].exists
-
-
-def quality_schema(name: str) -> str:
-    from lendlake.sources.tables import RAW_SCHEMAS
-
-    return RAW_SCHEMAS[name]
