@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -45,16 +46,18 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None:
         return None
     if isinstance(v, float):
-        return round(v, 6)
-    if hasattr(v, "item"):
-        return _norm(v.item())
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     return v
 
 
