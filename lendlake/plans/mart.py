@@ -183,6 +183,10 @@ def split_and_check(mart: DataFrame, out_root: str) -> DataFrame:
     """Store the four narrow tables, then report rows, columns and whether they rejoin to the mart."""
     spark = mart.sparkSession
     stored = {name: storage.replace_table(df, f"{out_root}/{name}") for name, df in split_mart(mart).items()}
+    applicants = stored["applicants"].select("sk_id_curr")
+    for name, df in stored.items():
+        if not df.select("sk_id_curr").join(applicants, "sk_id_curr", "left_anti").isEmpty():
+            raise ValueError(f"{name} holds applicants that are missing from applicants")
     ok = same_rows(reassemble(stored), mart.select(*MART_COLUMNS))
     counts = {name: df.count() for name, df in stored.items()}
     rows = [(name, counts[name], len(df.columns), ok) for name, df in stored.items()]
