@@ -98,17 +98,3 @@ def summarise(df: DataFrame, keys: str | Sequence[str], measures: Sequence[Measu
     """One row per key with every measure, computed in a single aggregate."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     return df.groupBy(*keys).agg(*[m.column() for m in measures])
-
-
-def partial_state(df: DataFrame, keys: str | Sequence[str], sums: dict[str, Column]) -> DataFrame:
-    """Mergeable per-key state: sums of the given expressions (counts are sums of 1)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.groupBy(*keys).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
-
-
-def merge_state(a: DataFrame, b: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Add two partial states key by key (keys present in either side are kept)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    measures = [c for c in a.columns if c not in keys]
-    both = a.unionByName(b)
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])

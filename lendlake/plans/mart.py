@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import EMPLOYMENT_SENTINEL, days_to_years, money_total, safe_ratio
-from lendlake.plans.history import is_late, payment_delay
+from lendlake.plans.history import is_late
 from lendlake.sources import storage
 from lendlake.sources.tables import read_clean
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import cut, first_match, pct, positive_ratio, safe_ratio
-from lendlake.plans.history import is_late, payment_delay
+from lendlake.plans.history import is_late
 from lendlake.plans.mart import analytics_frame
 from lendlake.sources.tables import read_clean
 

@@ -79,11 +79,6 @@ LENDING_TABLES: tuple[str, ...] = (
 APPLICANT_KEY = "SK_ID_CURR"
 
 
-def schema_of(name: str) -> T.StructType:
-    """The declared StructType of a raw table."""
-    return T._parse_datatype_string(RAW_SCHEMAS[name])
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
