@@ -2,16 +2,18 @@
 
 Repeated sends are handled without windows over the repeats: rows are counted
 per (session, turn, text) first, so even a message sent a very large number of
-times is one aggregated row before anything is ordered.
+times is one aggregated row before anything is ordered.  Earlier turns of a
+session come from a range-partitioned sort, so a very long session is spread
+over many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lendlake.functions import text as T
+from lendlake.operators.sequence import previous_values
 from lendlake.sources.tables import read_raw
 
 DEFAULT_SESSION = "default"
@@ -69,19 +71,16 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_history_frame(log: DataFrame, keep: int = 5, show: int = 3) -> DataFrame:
     """Per message: the up-to-`keep` earlier messages of its session (oldest first), and the last `show` of them.
 
-    The frame is a bounded sliding window over the session's rows in (turn, sent_at) order, so its
-    state per row is at most `keep` messages.
+    Order within a session is (turn, sent_at, message).  The preceding messages come from
+    `previous_values`, which spreads a long session over many tasks instead of one.
     """
     rows = log.filter(F.col("SESSION_ID").isNotNull()).distinct()
-    order = Window.partitionBy("SESSION_ID").orderBy("TURN", "SENT_AT", "MESSAGE")
-    kept = F.collect_list("MESSAGE").over(order.rowsBetween(-keep, -1))
-    with_kept = rows.select(
+    with_kept = previous_values(rows, "SESSION_ID", ["TURN", "SENT_AT", "MESSAGE"], "MESSAGE", keep, "kept")
+    shown = F.slice("kept", F.greatest(F.size("kept") - show + 1, F.lit(1)), show)
+    return with_kept.select(
         F.col("SESSION_ID").alias("session_id"), F.col("TURN").alias("turn"), F.col("SENT_AT").alias("sent_at"),
-        kept.alias("kept"),
+        "kept", F.when(F.size("kept") == 0, F.col("kept")).otherwise(shown).alias("shown"),
     )
-    shown = F.slice("kept", F.greatest(F.size("kept") - show + 1, F.lit(1)), show)
-    return with_kept.select("session_id", "turn", "sent_at", "kept",
-                            F.when(F.size("kept") == 0, F.col("kept")).otherwise(shown).alias("shown"))
 
 
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +123,13 @@ def question_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_context_frame(log: DataFrame) -> DataFrame:
     """A follow-up with a cue word and no topic of its own takes the topic of the previous turn of its session."""
     params = question_params_frame(log.filter(F.col("SESSION_ID").isNotNull()))
-    order = Window.partitionBy("session_id").orderBy("turn", "sent_at", "message")
-    prev = F.lag("intent").over(order)
+    with_prev = previous_values(params, "session_id", ["turn", "sent_at", "message"], "intent", 1, "_prev")
+    prev = F.try_element_at(F.col("_prev"), F.lit(1))
     cue = T.any_of(T.normalise(F.col("message")), T.FOLLOW_UP_CUES)
     own_topic = ~F.col("intent").isin(T.UNMATCHED_INTENT)
     inherit = cue & ~own_topic & prev.isNotNull() & ~prev.isin(
         T.UNMATCHED_INTENT, "individual_decision_redirect", "unsupported_domain")
-    return params.select(
+    return with_prev.select(
         "session_id", "turn", "sent_at", "message", "intent",
         prev.alias("previous_intent"),
         F.when(inherit, prev).otherwise(F.col("intent")).alias("context_intent"),
