@@ -37,18 +37,25 @@ def message_status(trimmed_length: F.Column) -> F.Column:
 def message_checks_frame(log: DataFrame) -> DataFrame:
     """One row per message: session, turn, trimmed length, status and whether it repeats an earlier send.
 
-    Among k identical sends (same session, turn and text) exactly k - 1 are marked repeated.  The rows
-    are rebuilt from the per-group counts, so copies are never ordered one by one.
+    Among k identical sends (same session, turn and text) exactly k - 1 are marked repeated: every row
+    gets a row id, the smallest id per group comes from an aggregate combined map-side, and only the
+    row holding it is not a repeat.  A group of copies of any size is never gathered into one row or
+    one task (AQE splits a skewed key on the join back).
     """
-    groups = log.groupBy(session_id().alias("session_id"), F.col("TURN").alias("turn"), "MESSAGE").agg(
-        F.count(F.lit(1)).alias("_k")
+    keyed = log.select(
+        session_id().alias("session_id"), F.col("TURN").alias("turn"), "MESSAGE",
+        F.monotonically_increasing_id().alias("_id"),
     )
+    firsts = keyed.groupBy("session_id", "turn", "MESSAGE").agg(F.min("_id").alias("_first")).select(
+        F.col("session_id").alias("_s"), F.col("turn").alias("_t"), F.col("MESSAGE").alias("_m"), "_first")
+    same = (F.col("session_id").eqNullSafe(F.col("_s")) & F.col("turn").eqNullSafe(F.col("_t"))
+            & F.col("MESSAGE").eqNullSafe(F.col("_m")))
+    joined = keyed.join(firsts, same)
     length = F.length(T.trim_unicode(F.col("MESSAGE"))).cast("int")
-    return groups.select(
-        "session_id", "turn", length.alias("trimmed_length"),
-        F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i"),
-    ).select("session_id", "turn", "trimmed_length", message_status(F.col("trimmed_length")).alias("status"),
-             (F.col("_i") > 1).alias("repeated"))
+    return joined.select(
+        "session_id", "turn", length.alias("trimmed_length"), message_status(length).alias("status"),
+        (F.col("_id") != F.col("_first")).alias("repeated"),
+    )
 
 
 def message_checks(spark: SparkSession, data_dir: str) -> DataFrame:
