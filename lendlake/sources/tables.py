@@ -103,15 +103,33 @@ def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def nan_to_null_sql(name: str) -> str:
+    """SQL text of `nan_to_null` for one column, kept under its name."""
+    return f"CASE WHEN isnan({quote(name)}) THEN NULL ELSE {quote(name)} END AS {quote(name)}"
+
+
+def finite_or_null_sql(name: str) -> str:
+    """SQL text of `finite_or_null` for one column, kept under its name."""
+    c = quote(name)
+    return f"CASE WHEN isnan({c}) OR abs({c}) = double('Infinity') THEN NULL ELSE {c} END AS {c}"
+
+
 def without_nan(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every double column (lazy; pruned columns cost nothing)."""
+    """Turn NaN into NULL in every double column (one projection built as SQL text: one call for any width)."""
     doubles = set(double_columns(df))
-    return df.select(*[nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c) for c in df.columns])
+    return df.selectExpr(*[nan_to_null_sql(c) if c in doubles else quote(c) for c in df.columns])
 
 
 def read_clean(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Raw table with NaN read as NULL, the form every aggregate in this package expects."""
-    return without_nan(read_raw(spark, data_dir, name, columns))
+    """Raw table with NaN read as NULL, the form every aggregate in this package expects (one projection)."""
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    doubles = set(double_columns(df))
+    return df.selectExpr(*[nan_to_null_sql(c) if c in doubles else quote(c) for c in (columns or df.columns)])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
