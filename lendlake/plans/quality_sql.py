@@ -8,6 +8,7 @@ WITH a AS (SELECT NAME_INCOME_TYPE, DAYS_EMPLOYED FROM application_train
 SELECT NAME_INCOME_TYPE AS name_income_type, count(*) AS applicants,
        count(*) FILTER (WHERE DAYS_EMPLOYED = 365243) AS sentinel_count, max(DAYS_EMPLOYED) AS max_days_employed
 FROM a GROUP BY 1
+ORDER BY name_income_type
 """
 
 DOMAIN_CHECKS_SQL = """

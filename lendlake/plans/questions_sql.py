@@ -20,6 +20,7 @@ SELECT coalesce(SESSION_ID, 'default') AS session_id, count(*) AS messages, coun
        count(*) FILTER (WHERE length({_TRIMMED}) = 0) AS blank_messages,
        min(SENT_AT) AS first_at, max(SENT_AT) AS last_at
 FROM chat_messages GROUP BY 1
+ORDER BY session_id
 """
 
 CONVERSATION_HISTORY_SQL = """

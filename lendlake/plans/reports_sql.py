@@ -33,6 +33,7 @@ OUTCOME_SPLIT_SQL = """
 SELECT CASE WHEN TARGET = 1 THEN 'Default' ELSE 'Non-default' END AS label, count(*) AS applicant_count,
        CAST(round(CAST(CAST((100.0 * count(*) / (SELECT count(*) FROM application_train)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS share_pct
 FROM application_train WHERE TARGET IN (0, 1) GROUP BY TARGET
+ORDER BY TARGET
 """
 
 INCOME_THRESHOLD_REPORT_SQL = f"""
@@ -48,6 +49,7 @@ SELECT NAME_EDUCATION_TYPE AS name_education_type, count(*) AS applicant_count,
        CAST(round(CAST(CAST((100.0 * avg(TARGET)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct, CAST(round(CAST(CAST((avg(credit)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_credit_amount,
        CAST(round(CAST(CAST((avg(income)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_income
 FROM app WHERE income > 200000 GROUP BY NAME_EDUCATION_TYPE
+ORDER BY default_rate_pct DESC, name_education_type
 """
 
 DEFAULT_RATE_BY_INCOME_TIER_SQL = f"""
@@ -59,6 +61,7 @@ SELECT CASE WHEN income < 100000 THEN '1. Low Income (< 100k)'
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(TARGET)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(CAST(round(CAST(CAST((credit / nullif(income, 0)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE))) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_credit_to_income
 FROM app GROUP BY 1
+ORDER BY income_tier
 """
 
 DEFAULT_RATE_BY_LEVERAGE_SQL = f"""
@@ -68,6 +71,7 @@ SELECT CASE WHEN r < 2.0 THEN 'Low Leverage (<2x)' WHEN r BETWEEN 2.0 AND 4.0 TH
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(TARGET)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(annuity)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_monthly_annuity
 FROM r WHERE r IS NOT NULL GROUP BY 1
+ORDER BY leverage_bracket
 """
 
 TOP_SECTORS_BY_DEFAULT_RATE_SQL = f"""
@@ -89,6 +93,7 @@ SELECT CASE WHEN prev_app_count = 0 THEN 'No Prior Applications'
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(target)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(amt_credit)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_credit
 FROM mart GROUP BY 1
+ORDER BY default_rate_pct DESC, refusal_history_group
 """
 
 DEFAULT_RATE_BY_DELINQUENCY_TIER_SQL = f"""
@@ -99,6 +104,7 @@ SELECT CASE WHEN late_payment_ratio = 0 THEN '0% Late Payments'
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(target)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(bureau_total_debt)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_bureau_debt
 FROM mart GROUP BY 1
+ORDER BY delinquency_tier
 """
 
 COMBINED_REFUSAL_LATE_PROFILE_SQL = f"""
@@ -109,6 +115,7 @@ SELECT CASE WHEN prev_refusal_rate > 0.3 AND late_payment_ratio > 0.1 THEN 'High
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(target)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(amt_income_total)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_income
 FROM mart GROUP BY 1
+ORDER BY default_rate_pct DESC, combined_risk_profile
 """
 
 BUREAU_PRIOR_HISTORY_PROFILE_SQL = f"""
@@ -120,6 +127,7 @@ SELECT CASE WHEN bureau_credit_count > 0 AND prev_app_count > 0 THEN 'Both Burea
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(target)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(amt_credit)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_credit
 FROM mart GROUP BY 1
+ORDER BY default_rate_pct DESC, credit_history_profile
 """
 
 BUREAU_HISTORY_COVERAGE_SQL = f"""
@@ -138,6 +146,7 @@ SELECT CASE WHEN bureau_total_debt > amt_credit THEN 'Bureau Debt > Loan Amount'
        count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * avg(target)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct,
        CAST(round(CAST(CAST((avg(bureau_total_debt)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_bureau_debt, CAST(round(CAST(CAST((avg(amt_credit)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_loan_amount
 FROM mart GROUP BY 1
+ORDER BY default_rate_pct DESC, debt_exposure_tier
 """
 
 PAYMENT_BEHAVIOUR_BY_OUTCOME_SQL = f"""
@@ -146,6 +155,7 @@ SELECT CASE WHEN target = 1 THEN 'Defaulters (Target = 1)' ELSE 'Non-Defaulters
        count(*) AS applicant_count, CAST(round(CAST(CAST((avg(total_payment_amount)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_total_paid,
        CAST(round(CAST(CAST((100.0 * avg(late_payment_ratio)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_late_payment_pct
 FROM mart GROUP BY 1
+ORDER BY CASE WHEN applicant_group LIKE 'Defaulters%' THEN 0 ELSE 1 END
 """
 
 INCOME_AND_REFUSAL_FILTER_SQL = f"""
@@ -159,6 +169,7 @@ CONTRACT_TYPE_BUREAU_DEBT_SQL = f"""
 {_MART}
 SELECT name_contract_type, count(*) AS count, CAST(round(CAST(CAST((avg(bureau_total_debt)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_debt
 FROM mart GROUP BY name_contract_type
+ORDER BY name_contract_type
 """
 
 THREE_TABLE_AVERAGES_SQL = f"""
@@ -188,6 +199,7 @@ SELECT CASE WHEN r > -0.001 AND r <= 0 THEN 'No DPD' WHEN r > 0 AND r <= 0.05 TH
             WHEN r > 0.05 AND r <= 0.20 THEN 'Moderate DPD' WHEN r > 0.20 AND r <= 1.0 THEN 'High DPD' END AS dpd_group,
        count(*) AS applicant_count, avg(TARGET) AS default_rate
 FROM j GROUP BY 1 HAVING dpd_group IS NOT NULL
+ORDER BY CASE dpd_group WHEN 'No DPD' THEN 0 WHEN 'Low DPD' THEN 1 WHEN 'Moderate DPD' THEN 2 ELSE 3 END
 """
 
 DEFAULT_RATE_BY_CARD_DPD_GROUP_SQL = DEFAULT_RATE_BY_POS_DPD_GROUP_SQL.replace("pos_cash_balance", "credit_card_balance")
@@ -203,6 +215,7 @@ SELECT CASE WHEN u <= 0 THEN 'No utilization' WHEN u <= 0.30 THEN 'Low' WHEN u <
             WHEN u <= 0.90 THEN 'High' ELSE 'Very High' END AS utilization_group,
        count(*) AS applicant_count, avg(TARGET) AS default_rate
 FROM j GROUP BY 1
+ORDER BY CASE utilization_group WHEN 'No utilization' THEN 0 WHEN 'Low' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'High' THEN 3 ELSE 4 END
 """
 
 DEFAULT_RATE_BY_PAYMENT_RATIO_GROUP_SQL = f"""
@@ -215,6 +228,7 @@ SELECT CASE WHEN r <= 0.8 THEN 'Low payment' WHEN r <= 0.95 THEN 'Near full paym
             ELSE 'Overpayment' END AS payment_group,
        count(*) AS applicant_count, avg(TARGET) AS default_rate
 FROM j WHERE r IS NOT NULL GROUP BY 1
+ORDER BY CASE payment_group WHEN 'Low payment' THEN 0 WHEN 'Near full payment' THEN 1 WHEN 'Full payment' THEN 2 ELSE 3 END
 """
 
 DEFAULT_RATE_BY_LATE_GROUP_SQL = f"""
@@ -226,6 +240,7 @@ SELECT CASE WHEN r > -0.001 AND r <= 0 THEN 'No late payments' WHEN r > 0 AND r
             WHEN r > 0.05 AND r <= 0.20 THEN 'Moderate' WHEN r > 0.20 AND r <= 1.0 THEN 'High' END AS late_group,
        count(*) AS applicant_count, avg(TARGET) AS default_rate
 FROM j GROUP BY 1 HAVING late_group IS NOT NULL
+ORDER BY CASE late_group WHEN 'No late payments' THEN 0 WHEN 'Low' THEN 1 WHEN 'Moderate' THEN 2 ELSE 3 END
 """
 
 DEFAULT_RATE_BY_ANY_LATE_PAYMENT_SQL = f"""
@@ -234,6 +249,7 @@ per AS (SELECT SK_ID_CURR, CAST(bool_or(coalesce(DAYS_ENTRY_PAYMENT - DAYS_INSTA
         FROM installments_payments GROUP BY 1)
 SELECT f AS has_late_payment, count(*) AS applicant_count, avg(TARGET) AS default_rate
 FROM per JOIN labelled USING (SK_ID_CURR) GROUP BY 1
+ORDER BY has_late_payment
 """
 
 DEFAULT_RATE_BY_ANY_DPD_SQL = f"""
@@ -251,6 +267,7 @@ WITH {_LABELLED}
 SELECT NAME_CONTRACT_STATUS AS name_contract_status, count(*) AS row_count,
        CAST(round(CAST(CAST((100.0 * avg(TARGET)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS default_rate_pct
 FROM previous_application p JOIN labelled USING (SK_ID_CURR) GROUP BY 1
+ORDER BY default_rate_pct DESC, name_contract_status
 """
 
 DEFAULT_RATE_BY_BUREAU_STATUS_SQL = f"""
@@ -258,6 +275,7 @@ WITH {_LABELLED}
 SELECT CREDIT_ACTIVE AS credit_active, count(*) AS line_count, count(TARGET) AS labelled_count,
        avg(TARGET) AS default_rate
 FROM bureau b LEFT JOIN labelled USING (SK_ID_CURR) GROUP BY 1
+ORDER BY default_rate DESC NULLS LAST, credit_active
 """
 
 DEFAULT_RATE_BY_BUREAU_OVERDUE_SQL = f"""

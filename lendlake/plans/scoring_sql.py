@@ -56,6 +56,7 @@ SELECT risk_band, count(*) AS applicant_count,
        CAST(round(CAST(CAST((100.0 * count(*) / (SELECT count(*) FROM labelled)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS pct_of_portfolio,
        CAST(round(CAST(CAST((avg(risk_score)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_risk_score, CAST(round(CAST(CAST((100.0 * avg(default_probability)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_default_prob_pct
 FROM labelled GROUP BY risk_band
+ORDER BY avg_risk_score DESC, risk_band
 """
 
 AVERAGE_PREDICTED_RISK_SQL = f"""
@@ -91,6 +92,7 @@ SELECT risk_band, CAST(CASE risk_band WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 WHE
        (count(*) FILTER (WHERE target = 1)) / count(*) AS default_rate,
        avg(risk_score) AS mean_risk_score, avg(default_probability) AS mean_default_probability
 FROM labelled WHERE default_probability IS NOT NULL GROUP BY risk_band
+ORDER BY band_order
 """
 
 BAND_MONOTONICITY_SQL = f"""
@@ -106,6 +108,7 @@ DECISION_DISTRIBUTION_SQL = f"""
 WITH s AS ({SCORECARD_SCORES_SQL})
 SELECT decision, count(*) AS applicant_count, CAST(round(CAST(CAST((100.0 * count(*) / (SELECT count(*) FROM s)) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE) AS share_pct
 FROM s GROUP BY decision
+ORDER BY applicant_count DESC, decision
 """
 
 _SCORED = f"""{_TRAIN},
@@ -135,6 +138,7 @@ SELECT p AS threshold, CAST(cum_pos AS BIGINT) AS tp, CAST(cum_neg AS BIGINT) AS
        cum_pos / nullif((SELECT sum(pos) FROM h), 0) AS tpr, cum_neg / nullif((SELECT sum(neg) FROM h), 0) AS fpr,
        cum_pos / (cum_pos + cum_neg) AS precision
 FROM c
+ORDER BY threshold DESC
 """
 
 _COUNTS_AT = """
@@ -195,6 +199,7 @@ f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * r
 SELECT threshold, tp, fp, fn, precision, recall, f1,
        row_number() OVER (ORDER BY f1 DESC, threshold) = 1 AS best
 FROM f
+ORDER BY threshold
 """
 
 PRIOR_BASELINE_SQL = """
@@ -210,6 +215,7 @@ SELECT TARGET AS target, count(*) AS count,
        (SELECT count(*) FILTER (WHERE TARGET = 0) FROM application_train)
          / nullif((SELECT count(*) FILTER (WHERE TARGET = 1) FROM application_train), 0) AS neg_pos_ratio
 FROM application_train GROUP BY TARGET
+ORDER BY target
 """
 
 SCORE_AGREEMENT_SQL = """
