@@ -150,8 +150,8 @@ def schema_check(actual: DataFrame, expected: list[str], key: str) -> DataFrame:
     listing = spark.createDataFrame(rows, "position int, expected_name string, actual_name string, status string")
     k = actual.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("nn"), F.count_distinct(key).alias("nd"))
     ok = (F.col("n") == F.col("nn")) & (F.col("nn") == F.col("nd"))
-    verdict = F.when(ok, "ok").otherwise("duplicate")
-    keys = k.select(F.lit(0).alias("position"), verdict.alias("expected_name"), verdict.alias("actual_name"),
+    key_state = F.when(ok, "ok").otherwise("duplicate")
+    keys = k.select(F.lit(0).alias("position"), key_state.alias("expected_name"), key_state.alias("actual_name"),
                     F.lit("keys").alias("status"))
     return listing.unionByName(keys).orderBy("position")
 

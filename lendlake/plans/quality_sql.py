@@ -82,3 +82,103 @@ APPLICATION_STRING_COLUMNS = [
 ]
 
 CATEGORY_PROFILE_SQL = category_profile_sql(APPLICATION_STRING_COLUMNS)
+
+
+def _fields(table: str) -> list[tuple[str, str]]:
+    """(column, SQL type) of a raw table in stored order, from its declared schema."""
+    return [(f.split()[0], f.split()[1]) for f in RAW_SCHEMAS[table].split(", ")]
+
+
+def _is_nan(c: str) -> str:
+    return f"lower(CAST({c} AS VARCHAR)) = 'nan'"
+
+
+def _num(c: str, sql_type: str) -> str:
+    """A numeric column as DOUBLE with NaN read as NULL."""
+    if sql_type == "DOUBLE":
+        return f"(CASE WHEN {_is_nan(c)} THEN NULL ELSE {c} END)"
+    return f"CAST({c} AS DOUBLE)"
+
+
+def _rnd(expr: str, digits: int) -> str:
+    return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
+
+
+NUMERIC_TYPES = ("INT", "BIGINT", "DOUBLE")
+
+NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max "
+    f"FROM (SELECT {_num(c, t)} AS v FROM application_train)"
+    for c, t in _fields("application_train") if t in NUMERIC_TYPES
+) + "\nORDER BY column_name"
+
+MISSING_PROFILE_SQL = f"""
+WITH m AS ({' UNION ALL '.join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR {_is_nan(c)}" if t == "DOUBLE" else "") + ") AS missing_count, count(*) AS n FROM application_train"
+    for c, t in _fields("application_train"))}),
+p AS (SELECT column_name, missing_count, {_rnd('100.0 * missing_count / n', 2)} AS missing_pct FROM m)
+SELECT column_name, missing_count, missing_pct,
+       CAST(count(*) FILTER (WHERE missing_pct > 50) OVER () AS INTEGER) AS over_50,
+       CAST(count(*) FILTER (WHERE missing_pct > 80) OVER () AS INTEGER) AS over_80,
+       CAST(count(*) FILTER (WHERE missing_pct > 95) OVER () AS INTEGER) AS over_95
+FROM p ORDER BY missing_pct DESC, column_name
+"""
+
+NON_FINITE_PROFILE_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {_is_nan(c)}) AS nan_count, "
+    f"count(*) FILTER (WHERE lower(CAST({c} AS VARCHAR)) IN ('inf', '-inf')) AS inf_count FROM {table}"
+    for table in ("application_train", "application_test", "bureau", "previous_application", "pos_cash_balance",
+                  "credit_card_balance", "installments_payments")
+    for c, t in _fields(table) if t == "DOUBLE"
+) + ") WHERE nan_count + inf_count > 0 ORDER BY table_name, column_name"
+
+CONSTANT_COLUMNS_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(CASE WHEN count({c}) = 0 THEN 0 "
+    f"WHEN count({c}) = count(*) AND min({c}) = max({c}) THEN 1 END AS INTEGER) AS distinct_values "
+    f"FROM application_train"
+    for c, _ in _fields("application_train")
+) + ") WHERE distinct_values IS NOT NULL ORDER BY column_name"
+
+_REFERENCES = (
+    ("bureau", "SK_ID_CURR", ("application_train", "application_test")),
+    ("bureau_balance", "SK_ID_BUREAU", ("bureau",)),
+    ("previous_application", "SK_ID_CURR", ("application_train", "application_test")),
+    ("pos_cash_balance", "SK_ID_CURR", ("application_train", "application_test")),
+    ("pos_cash_balance", "SK_ID_PREV", ("previous_application",)),
+    ("credit_card_balance", "SK_ID_CURR", ("application_train", "application_test")),
+    ("credit_card_balance", "SK_ID_PREV", ("previous_application",)),
+    ("installments_payments", "SK_ID_CURR", ("application_train", "application_test")),
+    ("installments_payments", "SK_ID_PREV", ("previous_application",)),
+)
+
+REFERENCE_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS table_name, '{key}' AS key_column, count(*) AS child_rows, "
+    f"count(*) FILTER (WHERE {key} IS NOT NULL AND {key} NOT IN ("
+    + " UNION ".join(f"SELECT {key} FROM {p} WHERE {key} IS NOT NULL" for p in parents) + ")) AS orphan_rows, "
+    f"count(DISTINCT {key}) FILTER (WHERE {key} IS NOT NULL AND {key} NOT IN ("
+    + " UNION ".join(f"SELECT {key} FROM {p} WHERE {key} IS NOT NULL" for p in parents) + ")) AS orphan_keys "
+    f"FROM {child}"
+    for child, key, parents in _REFERENCES
+)
+
+_TRAIN_COLS = [c for c, _ in _fields("application_train")]
+_TEST_COLS = [c for c, _ in _fields("application_test")]
+
+TRAIN_TEST_DELTA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {str(c.lower() in {x.lower() for x in _TRAIN_COLS}).upper()} AS in_train, "
+    f"{str(c.lower() in {x.lower() for x in _TEST_COLS}).upper()} AS in_test, "
+    f"(SELECT count(*) FROM application_train) AS train_rows, (SELECT count(*) FROM application_test) AS test_rows"
+    for c in _TRAIN_COLS + [x for x in _TEST_COLS if x.lower() not in {y.lower() for y in _TRAIN_COLS}]
+)
+
+_INVENTORY_TABLES = ("application_train", "application_test", "bureau", "bureau_balance", "previous_application",
+                     "pos_cash_balance", "credit_card_balance", "installments_payments")
+
+DATASET_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(_fields(t))} AS column_count, "
+    f"{str('SK_ID_CURR' in [c for c, _ in _fields(t)]).upper()} AS has_applicant_key, "
+    f"[{', '.join(repr(c) for c, _ in _fields(t)[:8])}] AS first_columns FROM {t}"
+    for t in _INVENTORY_TABLES
+)
