@@ -543,11 +543,18 @@ def extremes(report: DataFrame, name: str, segment: str, rate: str = "default_ra
         F.max_by(seg, F.struct(F.col(rate), F.col(count), F.col(segment))).alias("highest"),
         F.min_by(seg, F.struct(F.col(rate), -F.col(count), F.col(segment))).alias("lowest"),
     )
-    return picked.select(F.explode(F.array(
+    rows = picked.select(F.explode(F.array(
         F.struct(F.lit("highest").alias("extreme"), F.col("highest").alias("s")),
         F.struct(F.lit("lowest").alias("extreme"), F.col("lowest").alias("s")),
     )).alias("e")).select(F.lit(name).alias("report"), "e.extreme", "e.s.segment", "e.s.applicant_count",
                           "e.s.default_rate_pct")
+    # one plain sentence per row, e.g. "Highest default rate: Higher education (10.08% of 129 applicants)."
+    sentence = F.format_string(
+        "%s default rate: %s (%s%% of %s applicants).",
+        F.initcap("extreme"), F.col("segment"), F.format_number("default_rate_pct", 2),
+        F.format_number(F.col("applicant_count"), 0),
+    )
+    return rows.withColumn("sentence", sentence)
 
 
 def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

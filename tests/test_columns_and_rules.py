@@ -83,3 +83,11 @@ def test_segment_extremes_agree_with_their_reports(spark, sf001):
     top = tiers.sort_values(["default_rate_pct", "applicant_count"], ascending=False).iloc[0]
     assert ext[("income_tier", "highest")].segment == top.income_tier
     assert ext[("income_tier", "highest")].default_rate_pct == top.default_rate_pct
+
+
+def test_extremes_sentence(spark):
+    rep = spark.createDataFrame([("a", 1234, 5.5), ("b", 3, 1.0)],
+                                "seg string, applicant_count bigint, default_rate_pct double")
+    got = {r.extreme: r.sentence for r in reports.extremes(rep, "r", "seg").collect()}
+    assert got["highest"] == "Highest default rate: a (5.50% of 1,234 applicants)."
+    assert got["lowest"] == "Lowest default rate: b (1.00% of 3 applicants)."
