@@ -259,23 +259,23 @@ def reference_check_frames(spark: SparkSession, data_dir: str, out_root: str | N
     for child, key, _ in REFERENCES:
         children.setdefault(child, []).append(key)
     parents = {(c, k): p for c, k, p in REFERENCES}
-    counts = []
+    summaries: list[DataFrame] = []
+    statuses: list[DataFrame] = []
     for child, keys in children.items():
         rows = read_raw(spark, data_dir, child)
         flagged = rows
         orphan_any = F.lit(False)
-        statuses = []
         for key in keys:
             parent_keys = union_all([read_raw(spark, data_dir, p, [key]) for p in parents[(child, key)]]).distinct()
             # one row per distinct key; kept for the counts and the row flags (recomputed if an executor is lost)
             status = _key_status(rows, key, parent_keys).persist()
             statuses.append(status)
-            c = status.agg(
-                F.sum("_n").cast("bigint").alias("child_rows"),
+            summaries.append(status.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
                 F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
                 F.count(F.when(F.col("_orphan"), 1)).alias("orphan_keys"),
-            ).first()
-            counts.append((child, key, c["child_rows"] or 0, c["orphan_rows"], c["orphan_keys"]))
+            ).select(F.lit(child).alias("table_name"), F.lit(key).alias("key_column"),
+                     "child_rows", "orphan_rows", "orphan_keys"))
             if out_root is not None:
                 orphans = status.filter("_orphan").select(key, F.lit(True).alias(f"_orphan_{key}"))
                 flagged = flagged.join(orphans, key, "left")
@@ -284,9 +284,10 @@ def reference_check_frames(spark: SparkSession, data_dir: str, out_root: str | N
             # every task writes its own rows into the two folders; no shuffle by the flag
             out = flagged.select(*rows.columns, orphan_any.alias(QUARANTINED))
             storage.write_snapshot(out, f"{out_root}/{child}", partition_by=(QUARANTINED,))
-        for status in statuses:
-            status.unpersist()
-    # one summary row per (child, key): a fixed, schema-sized result
+    # all (child, key) counts in one job over the kept status tables: a fixed, schema-sized result
+    counts = [tuple(r) for r in union_all(summaries).collect()]
+    for status in statuses:
+        status.unpersist()
     return spark.createDataFrame(
         counts, "table_name string, key_column string, child_rows bigint, orphan_rows bigint, orphan_keys bigint")
 
