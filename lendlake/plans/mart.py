@@ -55,18 +55,17 @@ MART_COLUMNS = (
 
 def applicant_profile(app: DataFrame) -> DataFrame:
     """Application rows to the 25 applicant columns of the mart."""
-    head = [F.col(c).alias(c.lower()) for c in PASS_THROUGH]
-    tail = [F.col(c).alias(c.lower()) for c in PASS_THROUGH_TAIL]
-    return app.select(
-        *head,
-        F.round(days_to_years("DAYS_BIRTH"), 1).alias("age_years"),
-        F.round(days_to_years(F.nullif(F.col("DAYS_EMPLOYED"), F.lit(EMPLOYMENT_SENTINEL))), 1).alias(
+    low = app.withColumnsRenamed({c: c.lower() for c in app.columns})
+    return low.select(
+        *[c.lower() for c in PASS_THROUGH],
+        F.round(days_to_years("days_birth"), 1).alias("age_years"),
+        F.round(days_to_years(F.nullif(F.col("days_employed"), F.lit(EMPLOYMENT_SENTINEL))), 1).alias(
             "employment_years"
         ),
-        *tail,
-        F.round(safe_ratio("AMT_CREDIT", "AMT_INCOME_TOTAL"), 2).alias("credit_income_ratio"),
-        F.round(safe_ratio("AMT_ANNUITY", "AMT_INCOME_TOTAL"), 2).alias("annuity_income_ratio"),
-        F.round(safe_ratio("AMT_CREDIT", "AMT_GOODS_PRICE"), 2).alias("credit_goods_ratio"),
+        *[c.lower() for c in PASS_THROUGH_TAIL],
+        F.round(safe_ratio("amt_credit", "amt_income_total"), 2).alias("credit_income_ratio"),
+        F.round(safe_ratio("amt_annuity", "amt_income_total"), 2).alias("annuity_income_ratio"),
+        F.round(safe_ratio("amt_credit", "amt_goods_price"), 2).alias("credit_goods_ratio"),
     )
 
 
