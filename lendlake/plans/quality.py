@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,7 +255,8 @@ def reference_check_frames(spark: SparkSession, data_dir: str, out_root: str | N
     Orphans are decided per distinct child key (one row per key, however many rows it has), so the
     large child table only meets the small per-key status tables.  When storing, each child is
     written once, partitioned by `quarantined`: orphan rows (an orphan in any checked key) and clean
-    rows land in separate folders of the same snapshot.
+    rows land in separate folders of the same snapshot (`quarantined=true` / `quarantined=false`; read
+    back with partition discovery the flag is text).  The children's writes run as concurrent jobs.
     """
     children: dict[str, list[str]] = {}
     for child, key, _ in REFERENCES:
@@ -261,6 +264,7 @@ def reference_check_frames(spark: SparkSession, data_dir: str, out_root: str | N
     parents = {(c, k): p for c, k, p in REFERENCES}
     summaries: list[DataFrame] = []
     statuses: list[DataFrame] = []
+    writes: list[tuple[DataFrame, str]] = []
     for child, keys in children.items():
         rows = read_raw(spark, data_dir, child)
         flagged = rows
@@ -282,8 +286,12 @@ def reference_check_frames(spark: SparkSession, data_dir: str, out_root: str | N
                 orphan_any = orphan_any | F.coalesce(F.col(f"_orphan_{key}"), F.lit(False))
         if out_root is not None:
             # every task writes its own rows into the two folders; no shuffle by the flag
-            out = flagged.select(*rows.columns, orphan_any.alias(QUARANTINED))
-            storage.write_snapshot(out, f"{out_root}/{child}", partition_by=(QUARANTINED,))
+            writes.append((flagged.select(*rows.columns, orphan_any.alias(QUARANTINED)), f"{out_root}/{child}"))
+    # the children are independent: their writes are submitted as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        done = [pool.submit(storage.write_snapshot, out, path, None, None, (QUARANTINED,)) for out, path in writes]
+        for job in done:
+            job.result()
     # all (child, key) counts in one job over the kept status tables: a fixed, schema-sized result
     counts = [tuple(r) for r in union_all(summaries).collect()]
     for status in statuses:
