@@ -154,10 +154,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     schema = f"`{id_column}` {kinds[0]}, item_id {kinds[1]}, score double, question_overlap double, answer_overlap double"
 
     def scan(block: list) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast((build_index([r.text for r in block]), [r.item_id for r in block]))
+        shared = docs.sparkSession.sparkContext.broadcast((vars(build_index([r.text for r in block])), [r.item_id for r in block]))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, ids = shared.value
+            fields, ids = shared.value
+            index = ItemIndex(**fields)
             for batch in batches:
                 for first, data, offsets in text_slices(batch.column(1)):
                     found = [f for f in search(data, offsets, index) if f[3] >= WHOLE_QUESTION

@@ -25,7 +25,6 @@ import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,16 +50,21 @@ _LATIN_LEAD = np.zeros(256, bool)
 _LATIN_LEAD[0xC3:0xE0] = True
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str):
+_encoders: dict[str, tuple] = {}
+
+
+def _encoder(path: str) -> tuple:
     """The byte-pair encoder of a rank file and the bytes that each token spells."""
     import tiktoken
 
+    if path in _encoders:
+        return _encoders[path]
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     size = np.zeros(max(ranks.values()) + 1, np.int64)
     size[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), size
+    _encoders[path] = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), size
+    return _encoders[path]
 
 
 def tokenize(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:

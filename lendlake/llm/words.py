@@ -29,7 +29,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def _power(kind: str, n: int) -> np.ndarray:
     """Powers 0..n-1 of the base (`up`) or of its inverse (`down`), modulo 2**64."""
     if len(_powers[kind]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = max(n, 2 * len(_powers[kind]))
         base = _BASE if kind == "up" else pow(_BASE, -1, 1 << 64)
         steps = np.full(size, base, np.uint64)
         steps[0] = 1
