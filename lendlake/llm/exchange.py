@@ -47,11 +47,11 @@ def group_texts(docs: DataFrame, id_column: str) -> tuple[DataFrame, int]:
     return docs.withColumn(GROUP, F.pmod(F.xxhash64(id_column), F.lit(groups))), groups
 
 
-def questions(group: int, keys: np.ndarray, facts: np.ndarray, parts: int, bits: int = 64) -> pa.Table:
-    """Rows that ask about sorted distinct keys below 2**bits, one for each key range that has any."""
+def questions(group: int, keys: np.ndarray, facts: np.ndarray, parts: int, bits: int = 64, every: bool = False) -> pa.Table:
+    """Rows that ask about sorted distinct keys below 2**bits, one for each key range that has any, or for every range."""
     borders = np.array([(k << bits) // parts for k in range(1, parts)], np.uint64)
     cuts = np.concatenate([[0], np.searchsorted(keys, borders), [len(keys)]])
-    full = np.flatnonzero(np.diff(cuts))
+    full = np.arange(parts) if every else np.flatnonzero(np.diff(cuts))
     rows = [(slice(cuts[k], cuts[k + 1])) for k in full]
     return pa.table({
         "part": pa.array(full, pa.int32()), GROUP: pa.array(np.full(len(full), group), pa.int64()),
@@ -60,8 +60,12 @@ def questions(group: int, keys: np.ndarray, facts: np.ndarray, parts: int, bits:
         "facts": pa.array([pack(facts[r]) for r in rows], pa.binary())})
 
 
-def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], topic: int = 0) -> DataFrame:
-    """Answers for all questions: `combine(facts, first)` gives one value for each run of facts of equal keys."""
+def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], topic: int = 0,
+           sums: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Answers for all questions: `combine(facts, first)` gives one value for each run of facts of equal keys.
+
+    `sums(keys, answers)` of a key range's distinct keys is sent to everyone who asked it, as topic -1.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         sizes = table["n"].to_numpy()
@@ -72,10 +76,15 @@ def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndar
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
         first = np.flatnonzero(new)
-        told = np.empty(len(keys), np.uint64)
-        told[order] = np.repeat(combine(facts, first), np.diff(np.append(first, len(keys))))
-        return pa.table({GROUP: table[GROUP], "part": table["part"], "topic": pa.array(np.full(len(sizes), topic), pa.int32()),
-                         "answer": pa.array([pack(a) for a in np.split(told, np.cumsum(sizes)[:-1])], pa.binary())})
+        told, each = np.empty(len(keys), np.uint64), combine(facts, first) if len(first) else facts
+        told[order] = np.repeat(each, np.diff(np.append(first, len(keys))))
+        out = pa.table({GROUP: table[GROUP], "part": table["part"], "topic": pa.array(np.full(len(sizes), topic), pa.int32()),
+                        "answer": pa.array([pack(a) for a in np.split(told, np.cumsum(sizes)[:-1])], pa.binary())})
+        if sums is None:
+            return out
+        summed = pa.array([pack(sums(keys[first], each))] * len(sizes), pa.binary())
+        return pa.concat_tables([out, pa.table({GROUP: table[GROUP], "part": table["part"], "answer": summed,
+                                                "topic": pa.array(np.full(len(sizes), -1), pa.int32())}).select(out.column_names)])
 
     return asked.groupBy("part").applyInArrow(run, ANSWERED)
 
@@ -91,6 +100,12 @@ def read_answers(answers: pa.Table, keys: np.ndarray, parts: int, bits: int = 64
     return out
 
 
+def read_sums(answers: pa.Table, n: int) -> np.ndarray:
+    """The key ranges' sums, n numbers each, added up."""
+    told = [unpack(a.as_py(), n) for a, topic in zip(answers["answer"], answers["topic"].to_pylist()) if topic == -1]
+    return np.sum(told, axis=0, dtype=np.uint64) if told else np.zeros(n, np.uint64)
+
+
 def look_up(sorted_keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Values of keys that are all known."""
     return values[np.searchsorted(sorted_keys, wanted)]
