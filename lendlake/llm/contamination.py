@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lendlake.llm.words import Spans, find_words, ngram_hash, prefix_hash, span_hash, text_slices
 
@@ -151,6 +152,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     wanted = items.filter(F.col(item_text_column).rlike(r"[^\x20\x09-\x0D]")).select(
         F.col(item_id_column).alias("item_id"), F.col(item_text_column).alias("text"))
     kinds = source.schema[0].dataType.simpleString(), wanted.schema[0].dataType.simpleString()
+    id_type = to_arrow_type(wanted.schema[0].dataType)
     schema = f"`{id_column}` {kinds[0]}, item_id {kinds[1]}, score double, question_overlap double, answer_overlap double"
 
     def scan(block: list) -> DataFrame:
@@ -166,7 +168,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
                     if found:
                         row, item, *shares = zip(*found)
                         out = pa.table({"id": batch.column(0).take(pa.array(np.array(row) + first)),
-                                        "item_id": pa.array([ids[i] for i in item]),
+                                        "item_id": pa.array([ids[i] for i in item], id_type),
                                         **{str(k): pa.array(s, pa.float64()) for k, s in enumerate(shares)}})
                         yield from out.rename_columns([id_column, "item_id", "score", "question_overlap", "answer_overlap"]).to_batches()
 
