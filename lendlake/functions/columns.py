@@ -75,13 +75,16 @@ MONEY = "decimal(38,6)"
 
 
 def money_total(c: Column | str, digits: int = 2) -> Column:
-    """round(sum of non-null amounts, digits) computed exactly; 0 when there is no amount."""
-    exact = F.coalesce(F.sum(col(c).cast(MONEY)), F.lit(0).cast(MONEY))
-    return F.round(exact, digits).cast("double")
+    """round(sum of non-null amounts, digits) computed exactly; 0 when there is no amount, infinite when one is."""
+    amount = col(c).cast("double")
+    infinite = F.abs(amount) == F.lit(float("inf"))
+    exact = F.coalesce(F.sum(F.when(~infinite, col(c)).cast(MONEY)), F.lit(0).cast(MONEY))
+    return F.coalesce(F.sum(F.when(infinite, amount)), F.round(exact, digits).cast("double"))
 
 
 def clamp(c: Column | str, lo: float = 0.0, hi: float = 1.0) -> Column:
-    return F.greatest(F.least(col(c), F.lit(hi)), F.lit(lo))
+    """The value moved into [lo, hi]; NULL stays NULL."""
+    return F.when(col(c).isNotNull(), F.greatest(F.least(col(c), F.lit(hi)), F.lit(lo)))
 
 
 def pct(c: Column | str, digits: int = 2) -> Column:

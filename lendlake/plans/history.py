@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.columns import positive_ratio, safe_ratio
 from lendlake.operators import aggregate as A
-from lendlake.sources.tables import read_clean
+from lendlake.sources.tables import nan_to_null, read_clean
 
 # Monthly bureau status codes as stored: delay buckets, severe delay buckets, on-time / closed.
 OVERDUE_STATUSES = ("1", "2", "3", "4", "5")
@@ -253,7 +253,7 @@ def credit_card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_delay():
     """Days between due date and payment; NULL when unpaid."""
-    return F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")
+    return nan_to_null(F.col("DAYS_ENTRY_PAYMENT")) - nan_to_null(F.col("DAYS_INSTALMENT"))
 
 
 def is_late():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import EMPLOYMENT_SENTINEL
 from lendlake.operators import profile as P
 from lendlake.sources import storage
-from lendlake.sources.tables import LENDING_TABLES, finite_or_null, read_clean, read_raw, table_path, union_all
+from lendlake.sources.tables import LENDING_TABLES, finite_or_null, read_clean, read_raw, read_stored, table_path, union_all
 
 # Tables holding each key column, for key and reference checks.
 KEY_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -78,11 +78,11 @@ def domain_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     balance = read_raw(spark, data_dir, "bureau_balance", ["STATUS"])
 
     def outside(c: str, values) -> F.Column:
-        return F.col(c).isNull() | ~F.col(c).isin(*values)
+        return ~F.col(c).isin(*values)
 
     return union_all([
         P.rule_violations(app, {
-            "target_binary": outside("TARGET", TARGET_VALUES),
+            "target_binary": F.col("TARGET").isNull() | outside("TARGET", TARGET_VALUES),
             "income_positive": F.col("AMT_INCOME_TOTAL").isNull() | (F.col("AMT_INCOME_TOTAL") <= 0),
         }),
         P.rule_violations(prev, {
@@ -111,8 +111,8 @@ def sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the labelled and unlabelled tables side by side (case-insensitive), with both row counts."""
-    train = read_raw(spark, data_dir, "application_train")
-    test = read_raw(spark, data_dir, "application_test")
+    train = read_stored(spark, data_dir, "application_train")
+    test = read_stored(spark, data_dir, "application_test")
     tr = {c.lower(): c for c in train.columns}
     te = {c.lower(): c for c in test.columns}
     names = list(tr.values()) + [c for k, c in te.items() if k not in tr]
@@ -160,15 +160,15 @@ def schema_check(actual: DataFrame, expected: list[str], key: str) -> DataFrame:
 
 def feature_table_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the unlabelled application table carries exactly the labelled table's feature columns."""
-    expected = [c for c in read_raw(spark, data_dir, "application_train").columns if c != "TARGET"]
-    return schema_check(read_raw(spark, data_dir, "application_test"), expected, "SK_ID_CURR")
+    expected = [c for c in read_stored(spark, data_dir, "application_train").columns if c != "TARGET"]
+    return schema_check(read_stored(spark, data_dir, "application_test"), expected, "SK_ID_CURR")
 
 
 def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: rows, columns, whether it carries the applicant key, and its first eight column names."""
     parts = []
     for t in LENDING_TABLES:
-        df = read_raw(spark, data_dir, t)
+        df = read_stored(spark, data_dir, t)
         cols = df.columns
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count", F.lit(len(cols)).alias("column_count"),

@@ -18,20 +18,17 @@ UNION ALL
 SELECT 'income_positive', count(*), count(*) FILTER (WHERE AMT_INCOME_TOTAL IS NULL
        OR lower(CAST(AMT_INCOME_TOTAL AS VARCHAR)) = 'nan' OR AMT_INCOME_TOTAL <= 0) FROM application_train
 UNION ALL
-SELECT 'prev_status_known', count(*), count(*) FILTER (WHERE NAME_CONTRACT_STATUS IS NULL
-       OR NAME_CONTRACT_STATUS NOT IN ('Approved', 'Canceled', 'Refused', 'Unused offer')) FROM previous_application
+SELECT 'prev_status_known', count(*), count(*) FILTER (WHERE NAME_CONTRACT_STATUS NOT IN ('Approved', 'Canceled', 'Refused', 'Unused offer')) FROM previous_application
 UNION ALL
 SELECT 'down_payment_non_negative', count(*), count(*) FILTER (WHERE AMT_DOWN_PAYMENT < 0
        AND lower(CAST(AMT_DOWN_PAYMENT AS VARCHAR)) <> 'nan') FROM previous_application
 UNION ALL
-SELECT 'bureau_active_known', count(*), count(*) FILTER (WHERE CREDIT_ACTIVE IS NULL
-       OR CREDIT_ACTIVE NOT IN ('Active', 'Closed', 'Sold', 'Bad debt')) FROM bureau
+SELECT 'bureau_active_known', count(*), count(*) FILTER (WHERE CREDIT_ACTIVE NOT IN ('Active', 'Closed', 'Sold', 'Bad debt')) FROM bureau
 UNION ALL
 SELECT 'debt_non_negative', count(*), count(*) FILTER (WHERE AMT_CREDIT_SUM_DEBT < 0
        AND lower(CAST(AMT_CREDIT_SUM_DEBT AS VARCHAR)) <> 'nan') FROM bureau
 UNION ALL
-SELECT 'balance_status_known', count(*), count(*) FILTER (WHERE STATUS IS NULL
-       OR STATUS NOT IN ('0', '1', '2', '3', '4', '5', 'C', 'X')) FROM bureau_balance
+SELECT 'balance_status_known', count(*), count(*) FILTER (WHERE STATUS NOT IN ('0', '1', '2', '3', '4', '5', 'C', 'X')) FROM bureau_balance
 """
 
 

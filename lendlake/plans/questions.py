@@ -9,7 +9,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import text as T
@@ -128,20 +128,26 @@ def question_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_context_frame(log: DataFrame) -> DataFrame:
-    """A follow-up with a cue word and no topic of its own takes the topic of the previous turn of its session."""
+    """A follow-up without a topic of its own takes the topic that its session was on.
+
+    Turns count, not rows: a message sent twice is one turn, and of edited versions the last one sent speaks for
+    it.  A chain of follow-ups keeps the topic; a message that is neither a follow-up nor on a topic ends it.
+    """
     params = question_params_frame(log.filter(F.col("SESSION_ID").isNotNull()))
-    with_prev = previous_values(params, "session_id", ["turn", "sent_at", "message"], "intent", 1, "_prev")
-    prev = F.try_element_at(F.col("_prev"), F.lit(1))
-    cue = T.any_of(T.normalise(F.col("message")), T.FOLLOW_UP_CUES)
-    own_topic = ~F.col("intent").isin(T.UNMATCHED_INTENT)
-    inherit = cue & ~own_topic & prev.isNotNull() & ~prev.isin(
-        T.UNMATCHED_INTENT, "individual_decision_redirect", "unsupported_domain")
-    return with_prev.select(
-        "session_id", "turn", "sent_at", "message", "intent",
-        prev.alias("previous_intent"),
-        F.when(inherit, prev).otherwise(F.col("intent")).alias("context_intent"),
-        F.coalesce(inherit, F.lit(False)).alias("inherited"),
-        "income_threshold",
+    follows = T.any_of(T.normalise(F.col("message")), T.FOLLOW_UP_CUES) & (F.col("intent") == T.UNMATCHED_INTENT)
+    params = params.withColumn("_follows", F.coalesce(follows, F.lit(False)))
+    turns = params.groupBy("session_id", "turn").agg(
+        F.max_by(F.struct("intent", "_follows"), F.struct("sent_at", "message")).alias("said"))
+    order = Window.partitionBy("session_id").orderBy("turn")
+    topic = F.last(F.when(~F.col("said._follows"), F.col("said.intent")), ignorenulls=True)
+    before = turns.select("session_id", "turn", F.lag("said.intent").over(order).alias("previous_intent"),
+                          topic.over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_topic"))
+    reports = ~F.col("_topic").isin(T.UNMATCHED_INTENT, "individual_decision_redirect", "unsupported_domain")
+    inherit = F.coalesce(F.col("_follows") & reports, F.lit(False))
+    return params.join(before, ["session_id", "turn"]).select(
+        "session_id", "turn", "sent_at", "message", "intent", "previous_intent",
+        F.when(inherit, F.col("_topic")).otherwise(F.col("intent")).alias("context_intent"),
+        inherit.alias("inherited"), "income_threshold",
     )
 
 

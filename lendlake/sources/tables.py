@@ -83,9 +83,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table with the columns that its files hold, in their order."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read one raw table with its declared schema; optionally prune to `columns`."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one raw table with its declared schema and any further column that its files hold, or just `columns`."""
+    declared = T.StructType.fromDDL(RAW_SCHEMAS[name])
+    if columns and set(columns) <= set(declared.names):
+        return spark.read.schema(declared).parquet(table_path(data_dir, name)).select(*columns)
+    known = {n.lower() for n in declared.names}
+    further = [f for f in read_stored(spark, data_dir, name).schema.fields if f.name.lower() not in known]
+    df = spark.read.schema(T.StructType([*declared.fields, *further])).parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 
@@ -127,7 +137,7 @@ def without_nan(df: DataFrame) -> DataFrame:
 
 def read_clean(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Raw table with NaN read as NULL, the form every aggregate in this package expects (one projection)."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = read_raw(spark, data_dir, name, columns)
     doubles = set(double_columns(df))
     return df.selectExpr(*[nan_to_null_sql(c) if c in doubles else quote(c) for c in (columns or df.columns)])
 

@@ -91,3 +91,31 @@ def test_extremes_sentence(spark):
     got = {r.extreme: r.sentence for r in reports.extremes(rep, "r", "seg").collect()}
     assert got["highest"] == "Highest default rate: a (5.50% of 1,234 applicants)."
     assert got["lowest"] == "Lowest default rate: b (1.00% of 3 applicants)."
+
+
+def test_unknown_stays_unknown_and_infinite_amounts_count(spark):
+    from lendlake.functions.columns import clamp, money_total
+
+    df = spark.createDataFrame([(None,), (1.5,), (-2.0,), (0.25,)], "x double")
+    assert [r[0] for r in df.select(clamp("x")).collect()] == [None, 1.0, 0.0, 0.25]
+    amounts = spark.createDataFrame([(1.005,), (None,), (float("inf"),)], "x double")
+    assert amounts.agg(money_total("x")).first()[0] == float("inf")
+    assert amounts.limit(2).agg(money_total("x")).first()[0] == 1.01
+
+
+def test_stored_columns_that_are_not_declared_are_kept(spark, sf001):
+    import tempfile
+
+    from lendlake.plans import quality
+    from lendlake.sources.tables import read_clean, read_raw
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    train, test = (spark.read.parquet(f"{sf001}/application_{t}.parquet").limit(20) for t in ("train", "test"))
+    train.selectExpr("*", "1.5D AS NEW_SCORE").write.parquet(f"{folder}/application_train.parquet")
+    test.drop("CNT_CHILDREN").selectExpr("*", "1 AS ONLY_HERE").write.parquet(f"{folder}/application_test.parquet")
+    assert read_raw(spark, folder, "application_train").columns == [*train.columns, "NEW_SCORE"]
+    assert "NEW_SCORE" in read_clean(spark, folder, "application_train").columns
+    check = {(r.expected_name, r.actual_name): r.status for r in quality.feature_table_schema_check(spark, folder).collect()}
+    assert check[(None, "ONLY_HERE")] == "extra" and "missing" in {s for (e, _), s in check.items() if e in ("CNT_CHILDREN", "NEW_SCORE")}
+    delta = {r.column_name: (r.in_train, r.in_test) for r in quality.train_test_delta(spark, folder).collect()}
+    assert delta["NEW_SCORE"] == (True, False) and delta["ONLY_HERE"] == (False, True)

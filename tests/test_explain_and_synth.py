@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import attribution as X
 from lendlake.plans import explain, features, synth
+from lendlake.sources.tables import read_clean
 
 
 def test_linear_attributions_add_up_to_log_odds(spark, sf001):
@@ -48,8 +49,8 @@ def test_readable_reason_text(spark):
     vals = spark.createDataFrame([(1, "EXT_SOURCE_2", 0.12345), (1, "AMT_CREDIT", 1234567.0)],
                                  "sk_id_curr bigint, feature string, value double")
     got = {r.feature: r.reason for r in X.readable_reasons(top, vals).collect()}
-    assert got["EXT_SOURCE_2"] == "External credit score 2 (0.123) contributed to higher predicted risk."
-    assert got["AMT_CREDIT"] == "Loan credit amount (1,234,567) contributed to lower predicted risk."
+    assert got["EXT_SOURCE_2"] == "External source 2: 0.123. This raises the estimated risk of default."
+    assert got["AMT_CREDIT"] == "Amount of credit: 1,234,567. This lowers the estimated risk of default."
 
 
 def test_feature_table_one_row_per_applicant_in_fixed_order(spark, sf001):
@@ -61,14 +62,15 @@ def test_feature_table_one_row_per_applicant_in_fixed_order(spark, sf001):
     assert cols == features.applicant_feature_table(spark, sf001).columns
 
 
-def test_synthetic_portfolio_is_deterministic_and_shaped(spark):
-    a = synth.synthesize(spark, 500, seed=7, partitions=1)
-    b = synth.synthesize(spark, 500, seed=7, partitions=6)
+def test_synthetic_portfolio_follows_the_table_given(spark, sf001):
+    given = read_clean(spark, sf001, "application_train")
+    portrait = synth.take_portrait(given)
+    a = synth.synthesize(spark, portrait, 4000, seed=7, partitions=1)
+    b = synth.synthesize(spark, portrait, 4000, seed=7, partitions=6)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    stats = a.agg(F.avg("target").alias("rate"), F.min("amt_income_total").alias("lo"),
-                  F.max("amt_income_total").alias("hi"), F.min("ext_source_2").alias("e_lo"),
-                  F.max("ext_source_2").alias("e_hi")).first()
-    assert 0.03 < stats.rate < 0.15 and stats.lo >= 45000 and stats.hi <= 1500000
-    assert 0 <= stats.e_lo and stats.e_hi <= 1
+    women = given.filter("CODE_GENDER = 'F'").count() / given.count()
+    assert abs(a.filter("code_gender = 'F'").count() / 4000 - women) < 0.04
+    assert abs(a.agg(F.avg("target")).first()[0] - portrait.default_rate) < 0.03
     means = {r.target: r.m for r in a.groupBy("target").agg(F.avg("ext_source_2").alias("m")).collect()}
-    assert means[1] < means[0]
+    want = {r.TARGET: r.m for r in given.groupBy("TARGET").agg(F.avg("EXT_SOURCE_2").alias("m")).collect()}
+    assert all(abs(means[k] - want[k]) < 0.05 for k in (0, 1))

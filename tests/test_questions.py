@@ -96,3 +96,49 @@ def test_follow_up_inherits_previous_topic(spark):
     assert rows[("s", 2)].context_intent == "default_rate_by_education" and rows[("s", 2)].inherited
     assert rows[("s", 2)].income_threshold == 200000.0
     assert rows[("t", 1)].context_intent == "other" and not rows[("t", 1)].inherited
+
+
+def test_repeated_and_chained_follow_ups_keep_the_topic(spark):
+    # made-up conversation: turn 2 is delivered twice, turn 4 changes the subject
+    df = log(spark, [("s", 1, "default rate by education level"), ("s", 2, "what about the rest?"), ("s", 2, "what about the rest?"),
+                     ("s", 3, "and for those with income above 200k?"), ("s", 4, "tell me a joke"), ("s", 5, "and what about that group")])
+    rows = {(r.turn, r.context_intent, r.inherited) for r in questions.question_context_frame(df).collect()}
+    assert rows == {(1, "default_rate_by_education", False), (2, "default_rate_by_education", True),
+                    (3, "default_rate_by_education", True), (4, "other", False), (5, "other", False)}
+
+
+def test_very_long_number_does_not_end_the_job(spark):
+    df = log(spark, [("s", 1, "top 99999999999 riskiest applicants"), ("s", 2, "top 99999999999999999999999 riskiest applicants")])
+    got = {r.turn: (r.requested_n, r.top_n) for r in questions.question_params_frame(df).collect()}
+    assert got == {1: (99999999999, 100), 2: (None, 5)}
+
+
+def test_every_topic_can_be_reached(spark):
+    # made-up analyst questions
+    asked = {
+        "high risk applicants with prior refusals": "high_risk_with_refusals",
+        "refusal and late payment profile": "combined_refusal_late_profile",
+        "bureau and previous application history": "bureau_prior_history_profile",
+        "how many have bureau history": "bureau_history_coverage",
+        "debt exposure compared with loan amount": "debt_exposure_tiers",
+        "payment behaviour of defaulters": "payment_behaviour_by_outcome",
+        "delinquency tiers": "default_rate_by_delinquency_tier",
+        "do prior refusals matter": "default_rate_by_refusal_history",
+        "default rate by leverage": "default_rate_by_leverage",
+        "which income bracket defaults most": "default_rate_by_income_tier",
+        "average risk score": "average_predicted_risk",
+        "loan size statistics": "credit_statistics",
+        "education": "default_rate_by_education",
+        "top organization types by default rate": "top_sectors_by_default_rate",
+        "applicants with income above 90000": "income_threshold_report",
+        "income statistics": "income_statistics",
+        "what share of applicants is in the medium band": "band_count_share",
+        "top 5 riskiest applicants": "top_risk_applicants",
+        "risk band distribution": "band_distribution",
+        "how many applicants are in the portfolio": "portfolio_summary",
+        "should we approve applicant 7?": "individual_decision_redirect",
+        "what's the weather tomorrow": "unsupported_domain",
+    }
+    df = spark.createDataFrame([(m,) for m in asked], "m string")
+    assert dict(df.select("m", T.intent(T.normalise(F.col("m")))).collect()) == asked
+    assert set(asked.values()) == {topic for topic, _ in T.TOPICS}
