@@ -49,8 +49,14 @@ def letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return code[keep], kept_before[offsets]
 
 
-def suffix_automaton(text: np.ndarray) -> np.ndarray:
-    """Transitions (state, symbol) -> state of the automaton of all substrings; 0, the root, stands for none."""
+Automaton = tuple[np.ndarray, np.ndarray]
+
+
+def suffix_automaton(text: np.ndarray) -> Automaton:
+    """The automaton of all substrings: transitions (state, column) -> state, and the column of each symbol.
+
+    State 0, the root, stands for no transition; symbols that the text lacks share an empty column.
+    """
     size = 2 * len(text) + 1
     step = np.zeros((size, SYMBOLS), np.int32)
     link, length = [-1] * size, [0] * size
@@ -77,7 +83,10 @@ def suffix_automaton(text: np.ndarray) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = twin
         last = new
-    return step[:states]
+    used = np.unique(text)
+    column = np.full(SYMBOLS, len(used), np.int64)
+    column[used] = np.arange(len(used))
+    return np.pad(step[:states, used], ((0, 0), (0, 1))), column
 
 
 def _pieces(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,27 +100,29 @@ def _pieces(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.where(inside, codes[np.minimum(place, max(0, len(codes) - 1))], PAD).T.copy(), row
 
 
-def count_phrases(pieces: np.ndarray, step: np.ndarray) -> np.ndarray:
+def count_phrases(pieces: np.ndarray, automaton: Automaton) -> np.ndarray:
     """Longest-match phrases needed for each piece."""
-    flat, state = step.ravel(), np.zeros(pieces.shape[1], np.int64)
+    step, column = automaton
+    flat, width, state = step.ravel(), step.shape[1], np.zeros(pieces.shape[1], np.int64)
     phrases = np.ones(pieces.shape[1], np.int64)
     for symbols in pieces:
-        following = flat[state * SYMBOLS + symbols]
+        columns = column[symbols]
+        following = flat[state * width + columns]
         ended = (following == 0) & (symbols != PAD)
         phrases += ended
-        state = np.where(ended, flat[symbols], following).astype(np.int64)
+        state = np.where(ended, flat[columns], following).astype(np.int64)
     return phrases
 
 
-def _costs(data: np.ndarray, offsets: np.ndarray, models: list[tuple[np.ndarray, float]]) -> np.ndarray:
+def _costs(data: np.ndarray, offsets: np.ndarray, models: list[tuple[Automaton, float]]) -> np.ndarray:
     """Bits that each language's sample needs for each text."""
     codes, offsets = letters(data, offsets)
     pieces, row = _pieces(codes, offsets)
-    return np.stack([np.bincount(row, count_phrases(pieces, step), len(offsets) - 1) * bits for step, bits in models])
+    return np.stack([np.bincount(row, count_phrases(pieces, known), len(offsets) - 1) * bits for known, bits in models])
 
 
-def learn_languages(labelled: DataFrame, id_column: str, text_column: str, lang_column: str) -> dict[str, np.ndarray]:
-    """Automaton transitions by language, from a sample whose size the module's constants bound."""
+def learn_languages(labelled: DataFrame, id_column: str, text_column: str, lang_column: str) -> dict[str, Automaton]:
+    """Automata by language, from a sample whose size the module's constants bound."""
     known = labelled.filter(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")
                             & (F.length(text_column) <= SAMPLE_TEXT_CHARS))
     order = Window.partitionBy("lang").orderBy("draw", "id")
@@ -127,7 +138,7 @@ def learn_languages(labelled: DataFrame, id_column: str, text_column: str, lang_
     return {lang: suffix_automaton(np.concatenate(texts)) for lang, texts in sample.items()}
 
 
-def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_column: str = "doc_id",
+def identify_languages(docs: DataFrame, models: dict[str, Automaton], id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
     """One row per input row: its id, the language that describes its text best, and a score in [0, 1]."""
     names = sorted(models)
@@ -137,7 +148,7 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], id_column
     shared = docs.sparkSession.sparkContext.broadcast([models[n] for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsers = [(step, float(np.log2(len(step) + 1))) for step in shared.value]
+        parsers = [(known, float(np.log2(len(known[0]) + 1))) for known in shared.value]
         for batch in batches:
             best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             for first, data, offsets in text_slices(batch.column(1)) if parsers else ():
