@@ -5,10 +5,11 @@ text is cut into overlapping passages, long enough that any item stands whole in
 passage is a query.  As in block-max WAND, bounds come first: a passage whose terms cannot reach the threshold
 for any item is passed over, then whole blocks of items are, and only the rest are scored.  Items above the
 threshold are checked for shared word sequences in their question (all but the last sentence) and their
-answer (the last sentence).
+answer (the last sentence).  Words are runs of letters and digits, in lower case, so an item is also found in
+capitals, in quotation marks or between other punctuation.
 
 The items are a stated query set; they are read in blocks of `ITEMS_AT_ONCE`, each sent to all tasks, and
-every block scans the texts once.  Null and empty texts and items match nothing.  Repeated items and repeated
+every block scans the texts once.  Texts and items without a word match nothing.  Repeated items and repeated
 texts are each reported.
 """
 
@@ -21,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -39,20 +41,22 @@ BLOCK = 16
 #: Shortest passage step in words; a longer item makes the step as long as itself.
 LEAST_STEP = 32
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
 
+def plain_texts(column: pa.Array) -> pa.Array:
+    """The texts in lower case with one blank for whatever stands between words."""
+    return pc.replace_substring_regex(pc.utf8_lower(column), r"[^\pL\pM\pN]+", " ")
 
-def lower_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Spans]:
-    """Hashes of the words of a slice, A-Z read as a-z."""
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Spans]:
+    """Hashes of the words of a slice."""
     words = find_words(data, offsets)
-    return span_hash(prefix_hash(_LOWER[data]), words.start, words.end), words
+    return span_hash(prefix_hash(data), words.start, words.end), words
 
 
 def _grams(text: str) -> tuple[int, np.ndarray]:
     """Distinct three-word sequences, or all words as one sequence where there are fewer."""
-    data = np.frombuffer(text.encode(), np.uint8)
-    hashes, _ = lower_words(data, np.array([0, len(data)]))
+    data = np.frombuffer(plain_texts(pa.array([text], pa.string()))[0].as_py().encode(), np.uint8)
+    hashes, _ = hashed_words(data, np.array([0, len(data)]))
     n = min(3, max(1, len(hashes)))
     return n, np.unique(ngram_hash(hashes, n))
 
@@ -72,8 +76,8 @@ class ItemIndex:
 
 def build_index(texts: list[str]) -> ItemIndex:
     """BM25 postings of the items, weights divided by each item's score against itself."""
-    column = pa.array(texts, pa.string())
-    found = [(h, w.row + first) for first, data, offsets in text_slices(column) for h, w in [lower_words(data, offsets)]]
+    column = plain_texts(pa.array(texts, pa.string()))
+    found = [(h, w.row + first) for first, data, offsets in text_slices(column) for h, w in [hashed_words(data, offsets)]]
     hashes, row = (np.concatenate(x) for x in zip(*found))
     length = np.bincount(row, minlength=len(texts))
     terms, term = np.unique(hashes, return_inverse=True)
@@ -93,7 +97,7 @@ def build_index(texts: list[str]) -> ItemIndex:
             break
         share[item[held]] += weight[held]
         common[t] = True
-    cut = [re.match(r"(?s)(.*[.!?\n])\s*(\S.*)$", t.strip()) for t in texts]
+    cut = [re.match(r"(?s)(.*(?:[.!?]\s|\n))\s*(\S*\w.*)$", t.strip()) for t in texts]
     parts = [(_grams(m[1]), _grams(m[2])) if m else (_grams(t),) * 2 for m, t in zip(cut, texts)]
     return ItemIndex(terms, np.where(common, 0.0, block_best.max(1)), float(share.max()), block_best, first, item, weight,
                      max(LEAST_STEP, int(length.max())), parts)
@@ -107,7 +111,9 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def search(data: np.ndarray, offsets: np.ndarray, index: ItemIndex, threshold: float = THRESHOLD) -> Iterator[tuple]:
     """(row, item, score, question overlap, answer overlap) of passages above the threshold, each pair at its best."""
-    hashes, words = lower_words(data, offsets)
+    hashes, words = hashed_words(data, offsets)
+    if not len(index.terms):
+        return
     term = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
     known = index.terms[term] == hashes
     upto = np.concatenate([[0], np.cumsum(np.where(known, index.best[term], 0.0))])
@@ -149,7 +155,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
                        item_id_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """(id, item_id, score, question_overlap, answer_overlap) of each text and each item that it contains."""
     source = docs.select(F.col(id_column), F.col(text_column))
-    wanted = items.filter(F.col(item_text_column).rlike(r"[^\x20\x09-\x0D]")).select(
+    wanted = items.filter(F.col(item_text_column).rlike(r"[\p{L}\p{N}]")).select(
         F.col(item_id_column).alias("item_id"), F.col(item_text_column).alias("text"))
     kinds = source.schema[0].dataType.simpleString(), wanted.schema[0].dataType.simpleString()
     id_type = to_arrow_type(wanted.schema[0].dataType)
@@ -162,7 +168,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
             fields, ids = shared.value
             index = ItemIndex(**fields)
             for batch in batches:
-                for first, data, offsets in text_slices(batch.column(1)):
+                for first, data, offsets in text_slices(plain_texts(batch.column(1))):
                     found = [f for f in search(data, offsets, index) if f[3] >= WHOLE_QUESTION
                              or f[3] >= QUESTION_OVERLAP and f[4] >= ANSWER_OVERLAP]
                     if found:
