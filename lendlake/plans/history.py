@@ -10,12 +10,12 @@ whoever joins the summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import positive_ratio, safe_ratio
 from lendlake.operators import aggregate as A
-from lendlake.sources.tables import nan_to_null, read_clean
+from lendlake.sources.tables import nan_to_null, read_clean, read_raw
 
 # Monthly bureau status codes as stored: delay buckets, severe delay buckets, on-time / closed.
 OVERDUE_STATUSES = ("1", "2", "3", "4", "5")
@@ -294,3 +294,25 @@ def instalment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "SK_ID_CURR", "SK_ID_PREV", "DAYS_INSTALMENT", "DAYS_ENTRY_PAYMENT", "AMT_INSTALMENT", "AMT_PAYMENT",
     ]
     return summarise_instalments(read_clean(spark, data_dir, "installments_payments", cols))
+
+
+#: Monthly statuses of a bureau line; where a month has several, the last in this order holds.
+LINE_STATUSES = ("X", "C", "0", "1", "2", "3", "4", "5")
+
+
+def bureau_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a bureau line in one monthly status has each status in the month after.
+
+    Rows with another status, or without a line or a month, don't count.
+    """
+    order = F.array(*[F.lit(s) for s in LINE_STATUSES])
+    rows = read_raw(spark, data_dir, "bureau_balance", ["SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"])
+    months = (rows.filter(F.col("STATUS").isin(*LINE_STATUSES)).dropna()
+              .groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(F.max(F.array_position(order, F.col("STATUS"))).alias("at")))
+    line = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
+    moves = months.select("at", F.lead("at").over(line).alias("to"),
+                          (F.lead("MONTHS_BALANCE").over(line) - F.col("MONTHS_BALANCE")).alias("gap")).filter("gap = 1")
+    counts = moves.groupBy("at", "to").agg(F.count(F.lit(1)).alias("transitions"))
+    status = lambda c: F.element_at(order, F.col(c).cast("int"))
+    return counts.select(status("at").alias("from_status"), status("to").alias("to_status"), "transitions",
+                         (F.col("transitions") / F.sum("transitions").over(Window.partitionBy("at"))).alias("roll_rate"))

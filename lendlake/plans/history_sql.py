@@ -142,3 +142,11 @@ SELECT SK_ID_CURR AS sk_id_curr,
        CASE WHEN coalesce(sum(inst), 0) > 0 THEN coalesce(sum(pay), 0) / sum(inst) END AS overall_payment_ratio
 FROM r GROUP BY SK_ID_CURR
 """
+
+BUREAU_ROLL_RATES_SQL = """
+WITH months AS (SELECT SK_ID_BUREAU AS line, MONTHS_BALANCE AS m, max(strpos('XC012345', STATUS)) AS at FROM bureau_balance
+                WHERE STATUS IN ('X', 'C', '0', '1', '2', '3', '4', '5') GROUP BY ALL),
+counts AS (SELECT substr('XC012345', a.at, 1) AS from_status, substr('XC012345', b.at, 1) AS to_status, count(*) AS transitions
+           FROM months a JOIN months b ON a.line = b.line AND b.m = a.m + 1 GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_status) AS roll_rate FROM counts
+"""
