@@ -19,6 +19,9 @@ from lendlake.llm.repetition import keep_unrepetitive
 from lendlake.llm.secrets import redact_secrets
 from lendlake.sources import storage
 
+#: Documents are near duplicates when so many percent of their runs of so many words are the same.
+SHINGLE, PERCENT = 5, 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly symbols."""
@@ -27,7 +30,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; one without an id stays."""
-    others = link_near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    others = link_near_duplicates(docs, shingle=SHINGLE, percent=PERCENT).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

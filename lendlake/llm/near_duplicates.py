@@ -1,7 +1,7 @@
 """Near-duplicate documents: a Jaccard join on word shingles by blocked sparse matrix products.
 
-A document is the set of its `SHINGLE`-word runs, A-Z read as a-z; two link when their sets' Jaccard similarity
-is `PERCENT` percent or more.  The join is exact up to hash collisions:
+A document is the set of its runs of a few words (`SHINGLE` by default), A-Z read as a-z; two link when their
+sets' Jaccard similarity is so many percent (`PERCENT`) or more.  The join is exact up to hash collisions:
 
 1. Shingles that no other document has can't be shared.  A set with more of them than the bound for its size
    allows has no partner and is done; that is most of a corpus.
@@ -39,14 +39,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of the distinct shingles of each text, ordered by both."""
+def shingles(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of the distinct shingles of `length` words of each text, ordered by both."""
     words = find_words(data, offsets)
     hashes = span_hash(prefix_hash(_LOWER[data]), words.start, words.end)
-    place = np.flatnonzero(whole_ngrams(words, SHINGLE))
-    rows, keys = [words.row[place]], [ngram_hash(hashes, SHINGLE)[place]]
+    place = np.flatnonzero(whole_ngrams(words, length))
+    rows, keys = [words.row[place]], [ngram_hash(hashes, length)[place]]
     size = np.diff(words.first)
-    for n in range(1, SHINGLE):
+    for n in range(1, length):
         short = np.flatnonzero(size == n)
         if len(short):
             rows.append(short)
@@ -59,27 +59,27 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return row[new], key[new]
 
 
-def _holders(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _holders(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shortened shingles of the group and how many of its documents have each."""
-    keys = [shingles(data, offsets)[1] >> _SHORTEN for _, data, offsets in text_slices(table["text"])]
+    keys = [shingles(data, offsets, length)[1] >> _SHORTEN for _, data, offsets in text_slices(table["text"])]
     keys, count = np.unique(np.concatenate(keys), return_counts=True)
     return keys, np.minimum(count, MANY)
 
 
-def _sets(table: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
+def _sets(table: pa.Table, answers: pa.Table, parts: int, length: int, percent: int) -> pa.Table:
     """Each document's set: its size and identity, and, if it may have partners, its keys and shared shingles."""
-    known, _ = _holders(table)
+    known, _ = _holders(table, length)
     holders = exchange.read_answers(answers, known, parts, KEY_BITS)
     out, seen = [], set()
     for first, data, offsets in text_slices(table["text"]):
         rows = len(offsets) - 1
-        row, key = shingles(data, offsets)
+        row, key = shingles(data, offsets, length)
         held_by = exchange.look_up(known, holders, key >> _SHORTEN) if len(key) else key
         size = np.bincount(row, minlength=rows)
         identity = np.zeros(rows, np.uint64)
         np.add.at(identity, row, mix(key))
         identity = mix(identity + size.astype(np.uint64)).view(np.int64)
-        may_miss = size * (100 - PERCENT) // 100 - np.bincount(row[held_by < 2], minlength=rows)
+        may_miss = size * (100 - percent) // 100 - np.bincount(row[held_by < 2], minlength=rows)
         live = (held_by > 1) & (may_miss >= 0)[row]
         row, key, held_by = row[live], key[live], held_by[live]
         borders = np.searchsorted(row, np.arange(rows + 1))
@@ -98,7 +98,7 @@ def _sets(table: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def _forest(members: list[np.ndarray], size: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _forest(members: list[np.ndarray], size: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     """For each set of a block the first set that it is linked with, directly or through others of the block.
 
     Products are taken of the rows marked `left` with the columns marked `right`.
@@ -115,7 +115,7 @@ def _forest(members: list[np.ndarray], size: np.ndarray, left: np.ndarray, right
         held = first[mine + 1] - first[mine]
         upto = np.cumsum(held)
         overlap = np.bincount(owner[np.arange(upto[-1]) + np.repeat(first[mine] - (upto - held), held)], minlength=len(members))
-        linked = (100 * overlap >= PERCENT * (size[k] + size - overlap)) & right
+        linked = (100 * overlap >= percent * (size[k] + size - overlap)) & right
         linked[k] = True
         meet = np.unique(label[linked])
         if len(meet) > 1:
@@ -123,7 +123,7 @@ def _forest(members: list[np.ndarray], size: np.ndarray, left: np.ndarray, right
     return label
 
 
-def _links(table: pa.Table) -> pa.Table:
+def _links(table: pa.Table, percent: int) -> pa.Table:
     """Spanning forests (a, b) of the links in each of the blocks."""
     block = np.stack([table[c].to_numpy() for c in ("class", "a", "b")])
     order = np.lexsort(block)
@@ -134,28 +134,29 @@ def _links(table: pa.Table) -> pa.Table:
     for rows in np.split(order, cuts):
         if len(rows) > 1:
             members = [np.cumsum(exchange.unpack(packed[int(r)].as_py(), int(shared[r])), dtype=np.uint64) for r in rows]
-            label = _forest(members, size[rows], tile[rows] == block[1, rows], tile[rows] == block[2, rows])
+            label = _forest(members, size[rows], tile[rows] == block[1, rows], tile[rows] == block[2, rows], percent)
             moved = label != np.arange(len(rows))
             edges.append(np.stack([ids[rows][moved], ids[rows][label[moved]]]))
     a, b = np.concatenate(edges, axis=1)
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
-def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = SHINGLE,
+                         percent: int = PERCENT) -> DataFrame:
     """One row per input row: id, n_shingles and component_id, the smallest id of its group of near duplicates."""
     texts, parts = exchange.group_texts(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id")
     kind = texts.schema["id"].dataType.simpleString()
     groups = texts.groupBy(exchange.GROUP)
 
     def ask(table: pa.Table) -> pa.Table:
-        return exchange.questions(table[exchange.GROUP][0].as_py(), *_holders(table), parts, KEY_BITS)
+        return exchange.questions(table[exchange.GROUP][0].as_py(), *_holders(table, shingle), parts, KEY_BITS)
 
     def total(counts: np.ndarray, first: np.ndarray) -> np.ndarray:
         return np.minimum(np.add.reduceat(counts, first), MANY)
 
     answers = exchange.answer(groups.applyInArrow(ask, exchange.ASKED), total)
     sets = stored(groups.cogroup(answers.groupBy(exchange.GROUP)).applyInArrow(
-        lambda table, told: _sets(table, told, parts),
+        lambda table, told: _sets(table, told, parts, shingle, percent),
         f"id {kind}, size bigint, set_id bigint, keys array<bigint>, shared bigint, members binary"), "shingle_sets")
 
     keyed = sets.select("set_id", F.explode("keys").alias("key"))
@@ -169,7 +170,7 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     blocks = compared.select(F.col("component").alias("class"), F.least("tile", "with").alias("a"), F.greatest("tile", "with").alias("b"),
                              "tile", "set_id", "size", "shared", "members")
     dealt = blocks.withColumn("deal", F.pmod(F.xxhash64("class", "a", "b"), F.lit(4 * parts)))
-    linked = connected_components(dealt.groupBy("deal").applyInArrow(_links, "a bigint, b bigint"))
+    linked = connected_components(dealt.groupBy("deal").applyInArrow(lambda table: _links(table, percent), "a bigint, b bigint"))
 
     placed = (sets.select("id", "size", "set_id").join(linked, F.col("set_id") == F.col("node"), "left")
               .select("id", "size", F.coalesce("component", "set_id").alias("component")))

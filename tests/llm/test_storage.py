@@ -67,6 +67,18 @@ def test_damaged_payload_ends_the_read(spark):
         archive.read_archive(spark, folder).collect()
 
 
+def stored(df):
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/documents"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def test_a_copy_with_a_fifth_appended_is_dropped(spark):
+    words = [f"w{k}" for k in range(1210)]
+    docs = stored(spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words)), (3, "another text")], "doc_id bigint, text string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_pipeline_keeps_columns_and_packs(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = corpus_pipeline.keep_good_texts(spark, docs, sf001)
