@@ -29,9 +29,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; one without an id stays."""
-    others = link_near_duplicates(docs, shingle=SHINGLE, percent=PERCENT).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the smallest id, and of rows with the same id the first.
+
+    Rows are told apart by their place in the stored table, so repeated and missing ids do no harm.  Rows without
+    a word form no group and stay.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", place.alias("place")))
+    others = link_near_duplicates(rows, "_row", shingle=SHINGLE, percent=PERCENT).filter("_row <> component_id").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

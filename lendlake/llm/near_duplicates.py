@@ -12,8 +12,8 @@ sets' Jaccard similarity is so many percent (`PERCENT`) or more.  The join is ex
    a spanning forest leaves the block.
 4. Connected components of the forests are the groups of near duplicates.
 
-Equal sets count once throughout, so copies cost no comparisons.  Empty documents link with nothing.  Ids are
-integers; a null id never names a group, unless alone in it.
+Equal sets count once throughout, so copies cost no comparisons.  Empty documents link with nothing.  Ids are of
+any type with an order, structs included; a null id never names a group, unless alone in it.
 """
 
 from __future__ import annotations
@@ -144,8 +144,9 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
 def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = SHINGLE,
                          percent: int = PERCENT) -> DataFrame:
     """One row per input row: id, n_shingles and component_id, the smallest id of its group of near duplicates."""
-    texts, parts = exchange.group_texts(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id")
-    kind = texts.schema["id"].dataType.simpleString()
+    kind = docs.select(id_column).schema[0].dataType.simpleString()
+    # The cast lets every field of a struct be null, as in the schemas below.
+    texts, parts = exchange.group_texts(docs.select(F.col(id_column).cast(kind).alias("id"), F.col(text_column).alias("text")), "id")
     groups = texts.groupBy(exchange.GROUP)
 
     def ask(table: pa.Table) -> pa.Table:

@@ -79,6 +79,14 @@ def test_a_copy_with_a_fifth_appended_is_dropped(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    prose = {name: " ".join(f"{name}{k}" for k in range(50)) for name in "abcde"}
+    rows = [(1, "a"), (1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c"), (3, "c"), (3, "d"), (None, "e"), (4, "e")]
+    docs = stored(spark.createDataFrame([(i, prose[name]) for i, name in rows], "doc_id bigint, text string").repartition(3))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", None), ("c", 2), ("d", 3), ("e", 4)]
+
+
 def test_pipeline_keeps_columns_and_packs(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     kept = corpus_pipeline.keep_good_texts(spark, docs, sf001)
