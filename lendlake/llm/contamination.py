@@ -110,7 +110,10 @@ def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def search(data: np.ndarray, offsets: np.ndarray, index: ItemIndex, threshold: float = THRESHOLD) -> Iterator[tuple]:
-    """(row, item, score, question overlap, answer overlap) of passages above the threshold, each pair at its best."""
+    """(row, item, score, question overlap, answer overlap) of each item that a text contains.
+
+    Every passage above the threshold is checked; of those that hold the item the one with the best score counts.
+    """
     hashes, words = hashed_words(data, offsets)
     if not len(index.terms):
         return
@@ -145,8 +148,9 @@ def search(data: np.ndarray, offsets: np.ndarray, index: ItemIndex, threshold: f
             p, item = divmod(int(pair[k]), len(index.parts))
             held = hashes[begin[part][p] : end[part][p]]
             shares = [float(np.isin(grams, ngram_hash(held, n)).mean()) if len(grams) else 1.0 for n, grams in index.parts[item]]
-            key = (int(row[part][p]), item)
-            best[key] = max(best.get(key, ()), (float(score[k]), *shares))
+            if shares[0] >= WHOLE_QUESTION or shares[0] >= QUESTION_OVERLAP and shares[1] >= ANSWER_OVERLAP:
+                key = (int(row[part][p]), item)
+                best[key] = max(best.get(key, ()), (float(score[k]), *shares))
     for (r, item), found in sorted(best.items()):
         yield r, item, *found
 
@@ -169,8 +173,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_
             index = ItemIndex(**fields)
             for batch in batches:
                 for first, data, offsets in text_slices(plain_texts(batch.column(1))):
-                    found = [f for f in search(data, offsets, index) if f[3] >= WHOLE_QUESTION
-                             or f[3] >= QUESTION_OVERLAP and f[4] >= ANSWER_OVERLAP]
+                    found = list(search(data, offsets, index))
                     if found:
                         row, item, *shares = zip(*found)
                         out = pa.table({"id": batch.column(0).take(pa.array(np.array(row) + first)),
