@@ -5,8 +5,9 @@ text is cut into overlapping passages, long enough that any item stands whole in
 passage is a query.  As in block-max WAND, bounds come first: a passage whose terms cannot reach the threshold
 for any item is passed over, then whole blocks of items are, and only the rest are scored.  Items above the
 threshold are checked for shared word sequences in their question (all but the last sentence) and their
-answer (the last sentence).  Words are runs of letters and digits, in lower case, so an item is also found in
-capitals, in quotation marks or between other punctuation.
+answer (the last sentence).  A question of `LEAST_QUESTION` words or more is also indexed on its own, so it is
+found with any answer or none, however long the item's answer is.  Words are runs of letters and digits, in
+lower case, so an item is also found in capitals, in quotation marks or between other punctuation.
 
 The items are a stated query set; they are read in blocks of `ITEMS_AT_ONCE`, each sent to all tasks, and
 every block scans the texts once.  Texts and items without a word match nothing.  Repeated items and repeated
@@ -30,14 +31,17 @@ from pyspark.sql.pandas.types import to_arrow_type
 from lendlake.llm.words import Spans, find_words, ngram_hash, prefix_hash, span_hash, text_slices
 
 K1, B = 1.2, 0.75
-#: Share of an item's own score that a passage must reach.
+#: Share of an item's own score, or of its question's, that a passage must reach.
 THRESHOLD = 0.6
 #: Share of three-word sequences of the question and of the answer that the passage must hold.
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.5, 0.5
 #: With so much of the question, a changed answer is a leak as well.
 WHOLE_QUESTION = 0.8
+#: Words of a question that is looked for without its answer; shorter ones are often common phrases.
+LEAST_QUESTION = 8
 ITEMS_AT_ONCE = 5_000
-BLOCK = 16
+#: Entries of the index, items and questions, that share a bound.
+BLOCK = 32
 #: Shortest passage step in words; a longer item makes the step as long as itself.
 LEAST_STEP = 32
 
@@ -64,42 +68,51 @@ def _grams(text: str) -> tuple[int, np.ndarray]:
 @dataclass
 class ItemIndex:
     terms: np.ndarray  # sorted word hashes
-    best: np.ndarray  # largest weight of each rarer term in any item, 0 for the common ones
-    common: float  # largest sum of the common terms' weights in any item
-    block_best: np.ndarray  # the same within each block of items
+    best: np.ndarray  # largest weight of each rarer term in any entry, 0 for the common ones
+    common: float  # largest sum of the common terms' weights in any entry
+    block_best: np.ndarray  # largest weight of each term within each block of entries
     first: np.ndarray  # postings of term t: first[t]:first[t + 1]
-    item: np.ndarray
+    entry: np.ndarray
     weight: np.ndarray
+    owner: np.ndarray  # item of each entry: first all items, then the questions that stand on their own
     step: int
     parts: list[tuple[tuple[int, np.ndarray], ...]]  # question and answer: length and hashes of their sequences
 
 
 def build_index(texts: list[str]) -> ItemIndex:
-    """BM25 postings of the items, weights divided by each item's score against itself."""
-    column = plain_texts(pa.array(texts, pa.string()))
+    """BM25 postings of the items and of their questions, weights divided by each entry's score against itself.
+
+    How rare a term is and how long items are is told from whole items alone.
+    """
+    cut = [re.match(r"(?s)(.*(?:[.!?]\s|\n))\s*(\S*\w.*)$", t.strip()) for t in texts]
+    parts = [(_grams(m[1]), _grams(m[2])) if m else (_grams(t),) * 2 for m, t in zip(cut, texts)]
+    asked = plain_texts(pa.array([m[1] if m else "" for m in cut], pa.string())).to_pylist()
+    alone = [i for i, question in enumerate(asked) if len(question.split()) >= LEAST_QUESTION]
+    owner = np.array([*range(len(texts)), *alone])
+
+    column = pa.array([*plain_texts(pa.array(texts, pa.string())).to_pylist(), *(asked[i] for i in alone)], pa.string())
     found = [(h, w.row + first) for first, data, offsets in text_slices(column) for h, w in [hashed_words(data, offsets)]]
     hashes, row = (np.concatenate(x) for x in zip(*found))
-    length = np.bincount(row, minlength=len(texts))
+    length = np.bincount(row, minlength=len(owner))
     terms, term = np.unique(hashes, return_inverse=True)
-    pair, count = np.unique(term * len(texts) + row, return_counts=True)
-    term, item = pair // len(texts), pair % len(texts)
-    holders = np.bincount(term, minlength=len(terms))
+    pair, count = np.unique(term * len(owner) + row, return_counts=True)
+    term, entry = pair // len(owner), pair % len(owner)
+    holders = np.bincount(term[entry < len(texts)], minlength=len(terms))
     rarity = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
-    weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(1.0, length.mean())))
-    weight /= np.bincount(item, weight, len(texts))[item]
-    block_best = np.zeros((len(terms), -(-len(texts) // BLOCK)))
-    np.maximum.at(block_best, (term, item // BLOCK), weight)
-    share, common = np.zeros(len(texts)), np.zeros(len(terms), bool)
+    usual = max(1.0, length[: len(texts)].mean())
+    weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[entry] / usual))
+    weight /= np.bincount(entry, weight, len(owner))[entry]
+    block_best = np.zeros((len(terms), -(-len(owner) // BLOCK)))
+    np.maximum.at(block_best, (term, entry // BLOCK), weight)
+    share, common = np.zeros(len(owner)), np.zeros(len(terms), bool)
     first = np.searchsorted(term, np.arange(len(terms) + 1))
     for t in np.argsort(-holders, kind="stable"):
         held = slice(first[t], first[t + 1])
-        if (share[item[held]] + weight[held]).max() > THRESHOLD / 2:
+        if (share[entry[held]] + weight[held]).max() > THRESHOLD / 2:
             break
-        share[item[held]] += weight[held]
+        share[entry[held]] += weight[held]
         common[t] = True
-    cut = [re.match(r"(?s)(.*(?:[.!?]\s|\n))\s*(\S*\w.*)$", t.strip()) for t in texts]
-    parts = [(_grams(m[1]), _grams(m[2])) if m else (_grams(t),) * 2 for m, t in zip(cut, texts)]
-    return ItemIndex(terms, np.where(common, 0.0, block_best.max(1)), float(share.max()), block_best, first, item, weight,
+    return ItemIndex(terms, np.where(common, 0.0, block_best.max(1)), float(share.max()), block_best, first, entry, weight, owner,
                      max(LEAST_STEP, int(length.max())), parts)
 
 
@@ -113,6 +126,7 @@ def search(data: np.ndarray, offsets: np.ndarray, index: ItemIndex, threshold: f
     """(row, item, score, question overlap, answer overlap) of each item that a text contains.
 
     Every passage above the threshold is checked; of those that hold the item the one with the best score counts.
+    The score is that of the whole item, or of its question where only that reaches the threshold.
     """
     hashes, words = hashed_words(data, offsets)
     if not len(index.terms):
@@ -141,18 +155,19 @@ def search(data: np.ndarray, offsets: np.ndarray, index: ItemIndex, threshold: f
         passage, wanted = passage[live], wanted[live]
         count = index.first[wanted + 1] - index.first[wanted]
         posting, passage = _ranges(index.first[wanted], count), np.repeat(passage, count)
-        live = open_blocks[passage, index.item[posting] // BLOCK]
-        pair, which = np.unique(passage[live] * len(index.parts) + index.item[posting[live]], return_inverse=True)
+        live = open_blocks[passage, index.entry[posting] // BLOCK]
+        pair, which = np.unique(passage[live] * len(index.owner) + index.entry[posting[live]], return_inverse=True)
         score = np.bincount(which, index.weight[posting[live]], len(pair))
         for k in np.flatnonzero(score >= threshold):
-            p, item = divmod(int(pair[k]), len(index.parts))
+            p, entry = divmod(int(pair[k]), len(index.owner))
+            item = int(index.owner[entry])
             held = hashes[begin[part][p] : end[part][p]]
             shares = [float(np.isin(grams, ngram_hash(held, n)).mean()) if len(grams) else 1.0 for n, grams in index.parts[item]]
             if shares[0] >= WHOLE_QUESTION or shares[0] >= QUESTION_OVERLAP and shares[1] >= ANSWER_OVERLAP:
                 key = (int(row[part][p]), item)
-                best[key] = max(best.get(key, ()), (float(score[k]), *shares))
+                best[key] = max(best.get(key, ()), (entry == item, float(score[k]), *shares))
     for (r, item), found in sorted(best.items()):
-        yield r, item, *found
+        yield r, item, *found[1:]
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
