@@ -1,7 +1,8 @@
 """Licence recognition from known sentences.
 
 A text is cut into sentences, each is normalised (lower case, letters and digits only) and looked up in a
-table of sentences that licences are made of.  The identifiers found, in the order of the text, are then
+table of sentences that licences are made of.  A known sentence that a full stop or semicolon cuts in itself
+counts only when all its fragments follow each other.  The identifiers found, in the order of the text, are then
 matched against ordered rules, so a licence text counts only when its sentences follow each other.
 
 Everything happens within the row.  Null and empty texts have no licence; repeated rows are scanned each on
@@ -13,10 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+def free_software(licence: str, version: str) -> list[str]:
+    """The notice that the GNU licences ask for, in the punctuation of their older and newer texts."""
+    return [f"This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {licence} as "
+            f"published by the Free Software Foundation{pause} either version {version} of the License, or (at your option) any "
+            "later version."
+            for work in ("program", "library", "software") for stop, pause in ((":", ","), (";", ";"), (";", ","))]
+
+
+def gnu_named(licence: str, version: str) -> list[str]:
+    return [f"{start} under the GNU {licence}, version {version}." for start in ("Licensed", "This work is licensed")]
+
+
 #: Sentences of public licence texts and notices, by identifier.
 SENTENCES = {
     "apache-2.0-named": ["Licensed under the Apache License, Version 2.0.",
-                         "Licensed under the Apache License, Version 2.0 (the \"License\");"],
+                         "Licensed under the Apache License, Version 2.0 (the \"License\");",
+                         "Licensed under the Apache License, v. 2.0."],
     "apache-2.0-compliance": ["you may not use this file except in compliance with the License."],
     "apache-2.0-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
                         "You may obtain a copy of the License at"],
@@ -31,15 +46,25 @@ SENTENCES = {
                    "of the Software."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
                   "following conditions are met:"],
-    "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-                    "products derived from this software without specific prior written permission."],
+    "bsd-endorse": ["nor the names of its contributors may be used to endorse or promote products derived from this software "
+                    "without specific prior written permission.",
+                    "The name of the author may not be used to endorse or promote products derived from this software without "
+                    "specific prior written permission."],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
                   "granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "gpl-3.0-named": ["This work is licensed under the GNU General Public License, version 3.",
-                      "Licensed under the GNU General Public License, version 3."],
-    "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                 "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-                 "later version."],
+    "gpl-2.0-named": [*gnu_named("General Public License", "2"),
+                      "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                      "Public License version 2 as published by the Free Software Foundation."],
+    "gpl-2.0-free": free_software("General Public License", "2"),
+    "gpl-3.0-named": gnu_named("General Public License", "3"),
+    "gpl-free": free_software("General Public License", "3"),
+    "lgpl-2.0-free": free_software("Library General Public License", "2"),
+    "lgpl-2.1-named": gnu_named("Lesser General Public License", "2.1"),
+    "lgpl-2.1-free": free_software("Lesser General Public License", "2.1"),
+    "lgpl-3.0-named": gnu_named("Lesser General Public License", "3"),
+    "lgpl-3.0-free": free_software("Lesser General Public License", "3"),
+    "agpl-3.0-named": gnu_named("Affero General Public License", "3"),
+    "agpl-3.0-free": free_software("Affero General Public License", "3"),
     "mpl-2.0-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "cc-by-4.0-named": ["Licensed under CC BY 4.0."],
     "cc-by-sa-4.0-named": ["Licensed under CC BY-SA 4.0."],
@@ -58,8 +83,17 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant"]),
     ("ISC", ["isc-grant"]),
+    ("GPL-2.0", ["gpl-2.0-named"]),
+    ("GPL-2.0-or-later", ["gpl-2.0-free"]),
     ("GPL-3.0", ["gpl-3.0-named"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
+    ("LGPL-2.0-or-later", ["lgpl-2.0-free"]),
+    ("LGPL-2.1", ["lgpl-2.1-named"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-free"]),
+    ("LGPL-3.0", ["lgpl-3.0-named"]),
+    ("LGPL-3.0-or-later", ["lgpl-3.0-free"]),
+    ("AGPL-3.0", ["agpl-3.0-named"]),
+    ("AGPL-3.0-or-later", ["agpl-3.0-free"]),
     ("MPL-2.0", ["mpl-2.0-terms"]),
     ("CC-BY-4.0", ["cc-by-4.0-named"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4.0-named"]),
@@ -75,9 +109,13 @@ REPLACED = {"BSD-2-Clause": "BSD-3-Clause"}
 BORDER = r"(?<=[.;:])\s+|\n\s*\n|\n(?=\p{Lu})"
 
 
+#: What stands before these words names the holder: any name will do, also one with a full stop in it.
+HOLDER = r"^.* (?=nor the names of its contributors )"
+
+
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits with one blank between words."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case letters and digits with one blank between words, without a holder's name."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), HOLDER, "")
 
 
 def sentence_parts(text: str) -> list[str]:
@@ -90,12 +128,19 @@ def sentence_parts(text: str) -> list[str]:
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: id, the known sentences in order, and the licences that their order makes."""
-    known = {parts[-1]: (name, " ".join(parts)) for name, texts in SENTENCES.items() for t in texts for parts in [sentence_parts(t)]}
-    lookup = F.create_map(*(F.lit(x) for last, (name, _) in known.items() for x in (last, name)))
+    known = [(name, sentence_parts(t)) for name, texts in SENTENCES.items() for t in texts]
+    marks = {parts[0]: f"<{name}>" for name, parts in known if len(parts) == 1}
+    for part in (part for _, parts in known for part in parts):
+        marks.setdefault(part, f"<~{len(marks)}>")
+    lookup = F.create_map(*(F.lit(x) for pair in marks.items() for x in pair))
     parts = F.split(F.coalesce(F.col(text_column), F.lit("")), BORDER)
-    longest = max(map(len, known)) * 2
-    found = F.transform(F.filter(parts, lambda s: F.length(s).between(3, longest)), lambda s: F.element_at(lookup, normalised(s)))
-    held = docs.select(F.col(id_column), F.array_compact(found).alias("sentence_ids"))
+    longest = max(map(len, marks)) * 2
+    found = F.transform(parts, lambda s: F.when(F.length(s).between(3, longest), F.element_at(lookup, normalised(s))))
+    marked = F.array_join(found, "", "-")
+    cut = {"".join(marks[part] for part in parts): name for name, parts in known if len(parts) > 1}
+    for fragments in sorted(cut, key=len, reverse=True):
+        marked = F.replace(marked, F.lit(fragments), F.lit(f"<{cut[fragments]}>"))
+    held = docs.select(F.col(id_column), F.regexp_extract_all(marked, F.lit("<([^<>~]+)>"), F.lit(1)).alias("sentence_ids"))
     joined = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
     matches = F.array_distinct(F.array_compact(F.array(*(
         F.when(F.contains(joined, F.lit(f"|{'|'.join(ids)}|")), F.lit(licence)) for licence, ids in RULES))))
