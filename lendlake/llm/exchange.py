@@ -41,10 +41,13 @@ def unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def group_texts(docs: DataFrame, id_column: str) -> tuple[DataFrame, int]:
-    """The rows dealt into groups by id, in column `_group`, and the number of groups."""
+    """The rows dealt into groups by id and text, in column `_group`, and the number of groups.
+
+    The text takes part so that rows without an id are spread as well.
+    """
     rows = docs.select(F.col(id_column)).count()
     groups = max(1, math.ceil(rows / max(LEAST_GROUP, 3 * math.isqrt(rows))))
-    return docs.withColumn(GROUP, F.pmod(F.xxhash64(id_column), F.lit(groups))), groups
+    return docs.withColumn(GROUP, F.pmod(F.xxhash64(id_column, "text"), F.lit(groups))), groups
 
 
 def questions(group: int, keys: np.ndarray, facts: np.ndarray, parts: int, bits: int = 64, every: bool = False) -> pa.Table:

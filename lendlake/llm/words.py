@@ -20,6 +20,10 @@ SLICE_BYTES = 1 << 21
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Each byte with A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
+
 _BASE = 0x9E3779B97F4A7C15
 _ROLL = np.uint64(0xD6E8FEB86659FD93)
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,15 +82,22 @@ def _spans(start: np.ndarray, end: np.ndarray, offsets: np.ndarray) -> Spans:
     return Spans(start, end, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), first)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Spans:
+def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR) -> Spans:
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SEPARATOR[data], out=inside[1:-1])
+    np.logical_not(separator[data], out=inside[1:-1])
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     after, before = inside[1:], inside[:-1]
     return _spans(np.flatnonzero(after & (edge | ~before)), np.flatnonzero(before & (edge | ~after)), offsets)
 
 
+def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The byte ranges as strings."""
+    upto = np.concatenate([[0], np.cumsum(end - start)])
+    taken = data[np.arange(upto[-1]) + np.repeat(start - upto[:-1], end - start)]
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(upto.astype(np.int64)), pa.py_buffer(taken))
+
+
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums; `span_hash` turns a pair of them into the hash of the bytes between."""
     out = np.zeros(len(data) + 1, np.uint64)
