@@ -122,12 +122,15 @@ def _costs(data: np.ndarray, offsets: np.ndarray, models: list[tuple[Automaton,
 
 
 def learn_languages(labelled: DataFrame, id_column: str, text_column: str, lang_column: str) -> dict[str, Automaton]:
-    """Automata by language, from a sample whose size the module's constants bound."""
-    known = labelled.filter(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")
-                            & (F.length(text_column) <= SAMPLE_TEXT_CHARS))
+    """Automata by language, from a sample whose size the module's constants bound.
+
+    A long text gives a piece from its first letter on.
+    """
+    known = labelled.filter(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+    piece = F.substring(F.regexp_replace(text_column, r"^\P{L}+", ""), 1, SAMPLE_TEXT_CHARS)
     order = Window.partitionBy("lang").orderBy("draw", "id")
     chosen = (known.select(F.col(lang_column).alias("lang"), F.col(id_column).alias("id"), F.xxhash64(id_column).alias("draw"),
-                           F.col(text_column).alias("text"))
+                           piece.alias("text"))
               .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_TEXTS).drop("draw", "id"))
     sample: dict[str, list[np.ndarray]] = {}
     for r in sorted(chosen.collect(), key=lambda r: (r.lang, r.nth)):

@@ -9,7 +9,8 @@ up to the sequence length, whatever the size of the corpus:
    together), solved by column generation with a knapsack;
 3. actual lengths take the places of the rounded ones, the last place of a sequence taking the longest piece
    that fits;
-4. what is left, small pieces above all, goes where it leaves the least room, longest first.
+4. what is left, small pieces above all, goes where it leaves the least room, longest first.  A share of every
+   configuration's sequences is left for this step, which ends best with pieces of all lengths.
 
 Every piece then finds its sequence by its length and its rank among the pieces of that length.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import math
 import os
 import uuid
 import zlib
@@ -41,6 +43,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Lengths over this share of a sequence are large; they are rounded to so many sizes.
 LARGE_SHARE = 1 / 3
 SIZES = 96
+#: Share of each configuration's sequences that is packed piece by piece instead.
+HELD_BACK = 0.5
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -192,13 +196,8 @@ def plan_sequences(counts: np.ndarray, room: int = SEQUENCE_TOKENS) -> tuple[np.
     """Places for `counts[n]` pieces of each length n, and the number of sequences.
 
     A place is a row (length, first rank, pieces, first sequence, offset): pieces of one row stand in
-    consecutive sequences, all at the same offset.  Lengths that are all small, or very uneven, can do better
-    without groups, so step 4 alone is tried as well and the plan with fewer sequences is taken.
+    consecutive sequences, all at the same offset.
     """
-    return min((_plan(counts, room, share) for share in (LARGE_SHARE, 1.0)), key=lambda plan: plan[1])
-
-
-def _plan(counts: np.ndarray, room: int, large_share: float) -> tuple[np.ndarray, int]:
     left, placed = counts.astype(np.int64).copy(), np.zeros(room + 1, np.int64)
     rows: list[tuple[int, int, int, int, int]] = []
     opened = 0
@@ -213,13 +212,14 @@ def _plan(counts: np.ndarray, room: int, large_share: float) -> tuple[np.ndarray
         return [(first, n, used + length)] + ([(first + n, number - n, used)] if n < number else [])
 
     gaps: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-    large = np.arange(room + 1) > room * large_share
+    large = np.arange(room + 1) > room * LARGE_SHARE
     total = int(left[large].sum())
     if total:
         upto = np.cumsum(np.where(large, left, 0))
         ends = np.unique(np.searchsorted(upto, np.ceil(total * np.arange(1, SIZES + 1) / SIZES)))
         each = np.diff(upto[ends], prepend=0)
         for config, number in configurations(ends[each > 0], each[each > 0], room):
+            number -= math.ceil(HELD_BACK * number)
             limits = sorted(np.repeat(ends[each > 0], config.astype(int)).tolist(), reverse=True)
             runs, opened = [(opened, number, 0)], opened + number
             for k, limit in enumerate(limits):

@@ -19,6 +19,8 @@ from re import _parser as pattern_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.names import unused
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -139,9 +141,9 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_colu
     indexed = {kind: q for kind, q in queries.items() if q}
     trigrams = sorted({t for q in indexed.values() for way in q for t in way})
     found = candidates(trigram_index(docs, trigrams, id_column, text_column), indexed)
-    found = found.select(F.col("id").alias("_candidate_id"), F.col("kinds").alias("_candidate_kinds"))
-    joined = docs.join(found, docs[id_column].eqNullSafe(found["_candidate_id"]), "left")
-    spans = [s if not queries[r.kind] else F.when(F.array_contains("_candidate_kinds", r.kind), s)
+    found = found.select(F.col("id").alias(unused(docs, "id")), F.col("kinds").alias(unused(docs, "kinds")))
+    joined = docs.join(found, docs[id_column].eqNullSafe(found[0]), "left")
+    spans = [s if not queries[r.kind] else F.when(F.array_contains(found[1], r.kind), s)
              for k, r in enumerate(rules) for s in [_spans(docs[text_column], r, k)]]
     every = F.array_sort(F.flatten(F.array_compact(F.array(*spans))))
     return joined.select(*(docs[c] for c in docs.columns), every.alias(into))
@@ -159,10 +161,11 @@ def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, id_co
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.when(span["start"] >= done["at"], before).otherwise(done["out"]).alias("out"))
 
-    clean = F.aggregate("_secrets", begin, cut,
+    secrets = unused(docs, "secrets")
+    clean = F.aggregate(secrets, begin, cut,
                         lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    found = find_secrets(docs, rules, id_column, text_column, into="_secrets")
-    return found.withColumn(text_column, F.when(F.size("_secrets") > 0, clean).otherwise(text)).select(*docs.columns)
+    found = find_secrets(docs, rules, id_column, text_column, into=secrets)
+    return found.withColumn(text_column, F.when(F.size(secrets) > 0, clean).otherwise(text)).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

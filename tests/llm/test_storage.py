@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bisect
 import hashlib
 import os
 import tempfile
@@ -93,3 +94,28 @@ def test_pipeline_keeps_columns_and_packs(spark, sf001):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
     packed = corpus_pipeline.run(spark, sf001)
     assert 0 < packed.select("doc_id").distinct().count() < kept.count()
+
+
+def test_leaks_go_by_row_and_clean_texts_stay(spark):
+    item = " ".join(f"question{k}" for k in range(25)) + " answer"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = " ".join(f"word{k}" for k in range(60))
+    docs = stored(spark.createDataFrame([(None, item, 1), (None, clean, 2), (7, f"{clean} {item}", 3), (7, clean, 4)], "doc_id bigint, text string, row int"))
+    assert sorted(r.row for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()) == [2, 4]
+
+
+def best_fit(lengths, room):
+    """Sequences that the rule "longest piece first, where it leaves the least room" needs."""
+    gaps, opened = [], 0
+    for length in sorted(lengths, reverse=True):
+        k = bisect.bisect_left(gaps, length)
+        opened, gap = (opened + 1, room) if k == len(gaps) else (opened, gaps.pop(k))
+        bisect.insort(gaps, gap - length)
+    return opened
+
+
+def test_plans_need_no_more_sequences_than_best_fit():
+    for seed in range(3):
+        lengths = np.random.default_rng(seed).lognormal(6, 1, 6000).astype(int).clip(1, 2048)
+        assert packing.plan_sequences(np.bincount(lengths, minlength=2049))[1] <= best_fit(lengths.tolist(), 2048)
