@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.contamination import find_contamination
+from lendlake.llm.names import unused
 from lendlake.llm.near_duplicates import link_near_duplicates
 from lendlake.llm.packing import pack_documents
 from lendlake.llm.repetition import keep_unrepetitive
@@ -23,6 +24,11 @@ from lendlake.sources import storage
 SHINGLE, PERCENT = 5, 80
 
 
+def place() -> Column:
+    """A row's place in the stored table, which tells it from others whatever their ids."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly symbols."""
     return keep_unrepetitive(docs)
@@ -31,19 +37,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the smallest id, and of rows with the same id the first.
 
-    Rows are told apart by their place in the stored table, so repeated and missing ids do no harm.  Rows without
-    a word form no group and stay.
+    Rows without a word form no group and stay.
     """
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", place.alias("place")))
-    others = link_near_duplicates(rows, "_row", shingle=SHINGLE, percent=PERCENT).filter("_row <> component_id").select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    row = unused(docs, "row")
+    rows = docs.withColumn(row, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", place().alias("place")))
+    others = link_near_duplicates(rows, row, shingle=SHINGLE, percent=PERCENT).filter(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(others, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a test item; one without an id stays."""
-    leaks = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the rows that contain a test item, and no other row with the same id."""
+    row = unused(docs, "row")
+    rows = docs.withColumn(row, place())
+    leaks = find_contamination(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), row).select(row).distinct()
+    return rows.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
