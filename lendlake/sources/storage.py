@@ -14,6 +14,7 @@ cuts lineage.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -110,3 +111,15 @@ def replace_table(df: DataFrame, table_dir: str, partitions: int | None = None)
     spark = df.sparkSession
     path = write_snapshot(df, table_dir, partitions=partitions)
     return spark.read.parquet(path)
+
+
+def tables_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and times of the files behind the tables of a folder: another state means other results."""
+    fs, folder = filesystem(spark, data_dir)
+    files = [f for table in fs.listStatus(folder) for f in (fs.listStatus(table.getPath()) if table.isDirectory() else [table])]
+    return tuple(sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files))
+
+
+def short_name(*about) -> str:
+    """A folder name for everything that belongs to the given values."""
+    return hashlib.sha256(repr(about).encode()).hexdigest()[:16]

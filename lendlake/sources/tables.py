@@ -30,10 +30,24 @@ _APPLICATION_BODY = (
     f"{_DOCUMENT_FLAGS}, AMT_REQ_CREDIT_BUREAU_YEAR DOUBLE"
 )
 
+# The building that an applicant lives in: each measure as average, mode and median.
+_BUILDING = ("APARTMENTS", "BASEMENTAREA", "YEARS_BEGINEXPLUATATION", "YEARS_BUILD", "COMMONAREA", "ELEVATORS", "ENTRANCES", "FLOORSMAX",
+             "FLOORSMIN", "LANDAREA", "LIVINGAPARTMENTS", "LIVINGAREA", "NONLIVINGAPARTMENTS", "NONLIVINGAREA")
+_DETAILS = ", ".join([
+    "SK_ID_CURR BIGINT, FLAG_CONT_MOBILE INT, REGION_RATING_CLIENT_W_CITY INT, REG_REGION_NOT_LIVE_REGION INT, "
+    "REG_REGION_NOT_WORK_REGION INT, LIVE_REGION_NOT_WORK_REGION INT, REG_CITY_NOT_LIVE_CITY INT, REG_CITY_NOT_WORK_CITY INT, "
+    "LIVE_CITY_NOT_WORK_CITY INT",
+    *(f"{measure}_{kind} DOUBLE" for kind in ("AVG", "MODE", "MEDI") for measure in _BUILDING if (measure, kind) != ("APARTMENTS", "AVG")),
+    "FONDKAPREMONT_MODE STRING, HOUSETYPE_MODE STRING, WALLSMATERIAL_MODE STRING, EMERGENCYSTATE_MODE STRING",
+    *(f"{kind}_{days}_CNT_SOCIAL_CIRCLE DOUBLE" for days in (30, 60) for kind in ("OBS", "DEF")),
+    *(f"AMT_REQ_CREDIT_BUREAU_{period} DOUBLE" for period in ("HOUR", "DAY", "WEEK", "MON", "QRT")),
+])
+
 # Declared schema of every raw table, in stored column order.
 RAW_SCHEMAS: dict[str, str] = {
     "application_train": f"{_APPLICATION_HEAD}, TARGET INT, {_APPLICATION_BODY}",
     "application_test": f"{_APPLICATION_HEAD}, {_APPLICATION_BODY}",
+    "application_details": _DETAILS,
     "bureau": (
         "SK_ID_CURR BIGINT, SK_ID_BUREAU BIGINT, CREDIT_ACTIVE STRING, CREDIT_CURRENCY STRING, DAYS_CREDIT INT, "
         "CREDIT_DAY_OVERDUE INT, DAYS_CREDIT_ENDDATE DOUBLE, CNT_CREDIT_PROLONG INT, AMT_CREDIT_SUM DOUBLE, "
