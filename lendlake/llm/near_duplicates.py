@@ -6,8 +6,9 @@ sets' Jaccard similarity is so many percent (`PERCENT`) or more.  The join is ex
 1. Shingles that no other document has can't be shared.  A set with more of them than the bound for its size
    allows has no partner and is done; that is most of a corpus.
 2. The others put their rarest shared shingles, as many as could be missing from a partner and one more, up as
-   keys.  Partners have a key in common, so sets connected through keys form the classes to compare.
-3. Within a class, the sparse matrix of sets by shingles is multiplied with its transpose in blocks of
+   keys.  Partners have a key in common.  Where sets connected through keys mostly share keys with each other, as copies of
+   one text do, all of them are compared; where they form long chains, only the holders of each key are.
+3. Within such a group, the sparse matrix of sets by shingles is multiplied with its transpose in blocks of
    `TILE` by `TILE` sets.  Pairs below the overlap that their sizes require are discarded; of the others only
    a spanning forest leaves the block.
 4. Connected components of the forests are the groups of near duplicates.
@@ -141,6 +142,22 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
 
+def groups_to_compare(keyed: DataFrame) -> DataFrame:
+    """(set_id, class, number): the groups in which each set is compared, and how many sets they have.
+
+    `keyed` has each set's keys once.  Keys with the same holders are one group.
+    """
+    each = keyed.select("set_id", F.explode("keys").alias("key"))
+    held = each.groupBy("key").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("holders"))
+    links = stored(each.join(held.filter("n > 1"), "key").select("set_id", "hub", "n", "holders").distinct(), "key_links")
+    classes = connected_components(links.select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    placed = links.join(classes.withColumnRenamed("node", "set_id"), "set_id")
+    cost = placed.groupBy("component").agg(F.sum("n").alias("by_holders"), F.count_distinct("set_id").alias("members"))
+    chained = F.col("by_holders") < F.col("members") * F.col("members")
+    return placed.join(cost, "component").select("set_id", F.when(chained, F.col("holders")).otherwise(F.col("component")).alias("class"),
+                                                 F.when(chained, F.col("n")).otherwise(F.col("members")).alias("number")).distinct()
+
+
 def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = SHINGLE,
                          percent: int = PERCENT) -> DataFrame:
     """One row per input row: id, n_shingles and component_id, the smallest id of its group of near duplicates."""
@@ -160,17 +177,16 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
         lambda table, told: _sets(table, told, parts, shingle, percent),
         f"id {kind}, size bigint, set_id bigint, keys array<bigint>, shared bigint, members binary"), "shingle_sets")
 
-    keyed = sets.select("set_id", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other")).filter("hub <> other")
-    classes = connected_components(keyed.join(hubs, "key").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
-    tiles = classes.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("tiles"))
-    compared = (sets.filter("members is not null").dropDuplicates(["set_id"])
-                .join(classes.join(tiles, "component"), F.col("set_id") == F.col("node"))
+    different = sets.filter("members is not null")
+    compared = (different.dropDuplicates(["set_id"]).join(groups_to_compare(different.select("set_id", "keys").dropDuplicates(["set_id"])), "set_id")
+                .withColumn("tiles", F.ceil(F.col("number") / TILE))
                 .withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
                 .withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1))))
-    blocks = compared.select(F.col("component").alias("class"), F.least("tile", "with").alias("a"), F.greatest("tile", "with").alias("b"),
-                             "tile", "set_id", "size", "shared", "members")
-    dealt = blocks.withColumn("deal", F.pmod(F.xxhash64("class", "a", "b"), F.lit(4 * parts)))
+    blocks = compared.select("class", F.least("tile", "with").alias("a"), F.greatest("tile", "with").alias("b"),
+                             "tile", "set_id", "size", "shared", "members", "tiles")
+    # Small groups share a task's table; a full block has one of its own.
+    block = F.xxhash64("class", "a", "b")
+    dealt = blocks.withColumn("deal", F.when(F.col("tiles") > 1, block).otherwise(F.pmod(block, F.lit(4 * parts)))).drop("tiles")
     linked = connected_components(dealt.groupBy("deal").applyInArrow(lambda table: _links(table, percent), "a bigint, b bigint"))
 
     placed = (sets.select("id", "size", "set_id").join(linked, F.col("set_id") == F.col("node"), "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from lendlake.llm import near_duplicates, repeats
 from tests.llm.conftest import WORD
 
@@ -45,3 +47,12 @@ def test_near_duplicates_match_brute_force(docs, no_docs, texts, monkeypatch):
     assert got == {i: (len(sets[i]), min((x for x in group[i] if x is not None), default=None)) for i in sets}
     assert len(group[60]) > 10
     assert near_duplicates.link_near_duplicates(no_docs).count() == 0
+
+
+def test_chained_texts_are_compared_with_their_neighbours_only(spark):
+    identity = random.Random(1).sample(range(1 << 60), 3000)
+    chain = spark.createDataFrame([(identity[k], [k, k + 1, -k - 10_000, -k - 10_001]) for k in range(3000)], "set_id bigint, keys array<bigint>")
+    groups = near_duplicates.groups_to_compare(chain)
+    assert groups.count() == 2 * 2999 and groups.filter("number <> 2").isEmpty()
+    copies = spark.createDataFrame([(k, [j for j in range(30) if j != k % 30]) for k in range(300)], "set_id bigint, keys array<bigint>")
+    assert {(r["number"], r["count"]) for r in near_duplicates.groups_to_compare(copies).groupBy("class", "number").count().collect()} == {(300, 300)}
