@@ -14,11 +14,11 @@ hash-partitioned once on the key and joined without further exchanges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.columns import EMPLOYMENT_SENTINEL, days_to_years, money_total, safe_ratio
-from lendlake.plans.history import is_late
+from lendlake.plans.history import bureau_balance_by_applicant, card_utilisation, is_late
 from lendlake.sources import storage
 from lendlake.sources.tables import read_clean
 
@@ -210,3 +210,31 @@ def applicant_lookup_frame(mart: DataFrame, ids: DataFrame) -> DataFrame:
         "prev_refusal_rate",
         "late_payment_ratio",
     )
+
+
+def delinquency_measures(rows: DataFrame, prefix: str, *more: Column) -> DataFrame:
+    """Contracts and share of months past due per applicant."""
+    return rows.groupBy(F.col("SK_ID_CURR").alias("sk_id_curr")).agg(
+        F.count_distinct("SK_ID_PREV").alias(f"{prefix}_contract_count"),
+        F.round(F.count(F.when(F.col("SK_DPD") > 0, 1)) / F.count(F.lit(1)), 4).alias(f"{prefix}_dpd_ratio"), *more)
+
+
+def delinquency_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment behaviour on cash loans, cards and bureau lines per labelled applicant; 0 without history."""
+    bureau = bureau_balance_by_applicant(spark, data_dir).select("sk_id_curr", F.col("total_overdue_months").alias("bureau_total_overdue_months"))
+    pos = delinquency_measures(read_clean(spark, data_dir, "pos_cash_balance", ["SK_ID_CURR", "SK_ID_PREV", "SK_DPD"]), "pos")
+    card = read_clean(spark, data_dir, "credit_card_balance",
+                      ["SK_ID_CURR", "SK_ID_PREV", "SK_DPD", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_PAYMENT_CURRENT"])
+    card = delinquency_measures(card, "cc", F.round(F.avg(card_utilisation()), 4).alias("cc_avg_utilization"),
+                                money_total("AMT_PAYMENT_CURRENT").alias("cc_total_payment"))
+    out = read_clean(spark, data_dir, "application_train", ["SK_ID_CURR"]).withColumnRenamed("SK_ID_CURR", "sk_id_curr")
+    for measures in (bureau, pos, card):
+        out = out.join(measures, "sk_id_curr", "left")
+    return out.fillna(0).select(
+        "sk_id_curr", F.col("bureau_total_overdue_months").cast("bigint").alias("bureau_total_overdue_months"), "pos_contract_count", "pos_dpd_ratio",
+        "cc_contract_count", "cc_avg_utilization", "cc_total_payment", "cc_dpd_ratio")
+
+
+def delinquency_mart_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the applicants' payment behaviour, replacing the earlier table."""
+    return storage.replace_table(delinquency_frame(spark, data_dir), storage.warehouse(spark, "mart", "delinquency"))

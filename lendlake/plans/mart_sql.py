@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect, raw tables as views under their names) for the analytics mart."""
 
+from lendlake.plans.history_sql import BUREAU_BALANCE_BY_APPLICANT_SQL
+
 ANALYTICS_MART_SQL = """
 WITH a AS (
   SELECT SK_ID_CURR, TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, CNT_CHILDREN,
@@ -65,3 +67,23 @@ SELECT SK_ID_CURR AS sk_id_curr,
        CAST(SK_ID_CURR IN (SELECT SK_ID_CURR FROM installments_payments) AS INTEGER) AS has_installment_history
 FROM a
 """
+
+DELINQUENCY_MART_SQL = f"""
+WITH months AS ({BUREAU_BALANCE_BY_APPLICANT_SQL}),
+pos AS (SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS contracts, round((count(*) FILTER (WHERE SK_DPD > 0)) / count(*), 4) AS late
+        FROM pos_cash_balance GROUP BY SK_ID_CURR),
+card AS (SELECT SK_ID_CURR, SK_ID_PREV, SK_DPD, AMT_CREDIT_LIMIT_ACTUAL AS credit_limit,
+                CASE WHEN lower(CAST(AMT_BALANCE AS VARCHAR)) <> 'nan' THEN AMT_BALANCE END AS balance,
+                CASE WHEN lower(CAST(AMT_PAYMENT_CURRENT AS VARCHAR)) <> 'nan' THEN AMT_PAYMENT_CURRENT END AS payment
+         FROM credit_card_balance),
+cards AS (SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS contracts, round((count(*) FILTER (WHERE SK_DPD > 0)) / count(*), 4) AS late,
+                 round(avg(balance / credit_limit) FILTER (WHERE credit_limit > 0), 4) AS utilization,
+                 CAST(round(sum(CAST(payment AS DECIMAL(38, 6))), 2) AS DOUBLE) AS payment
+          FROM card GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR AS sk_id_curr, coalesce(months.total_overdue_months, 0) AS bureau_total_overdue_months,
+       coalesce(pos.contracts, 0) AS pos_contract_count, coalesce(pos.late, 0) AS pos_dpd_ratio,
+       coalesce(cards.contracts, 0) AS cc_contract_count, coalesce(cards.utilization, 0) AS cc_avg_utilization,
+       coalesce(cards.payment, 0) AS cc_total_payment, coalesce(cards.late, 0) AS cc_dpd_ratio
+FROM application_train a LEFT JOIN months ON months.sk_id_curr = a.SK_ID_CURR LEFT JOIN pos ON pos.SK_ID_CURR = a.SK_ID_CURR
+LEFT JOIN cards ON cards.SK_ID_CURR = a.SK_ID_CURR
+"""
