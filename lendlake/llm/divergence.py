@@ -31,8 +31,8 @@ from lendlake.llm.words import LOWER, cut, find_words, text_slices
 LEAST_DOCUMENTS, TOP_TERMS = 30, 50
 SCALE, SMOOTHING = 1_000_000_000, 5
 SLICE_BYTES = 1 << 23
-#: Shares of sources by terms that are compared at once.
-CELLS = 1 << 22
+#: Shares (sources times terms) that are compared at once.
+CELLS = 1 << 16
 
 NO_LETTER = np.zeros(256, bool)
 NO_LETTER[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
@@ -131,15 +131,17 @@ def audit_sources(docs: DataFrame, text_column: str = "text", language_column: s
     counts = (texts.mapInArrow(_count, "lang string, source string, term string, n bigint, documents bigint")
               .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
     frequent = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"))
-    frequent = frequent.filter(F.col("documents") >= least_documents).drop("documents")
-    kept = stored(counts.drop("documents").join(frequent, ["lang", "term"]), "source_terms")
+    frequent = frequent.filter(F.col("documents") >= least_documents).withColumnRenamed("documents", "lang_documents")
+    # Both sides need all columns of `counts`, so its shuffle is done once.
+    kept = stored(counts.join(frequent, ["lang", "term"]), "source_terms")
 
     langs = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     every = texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     sources = stored(every.fillna(0, ["total", "terms", "lang_total"]), "sources")
-    blocks = F.ceil(F.greatest(F.lit(1), F.col("terms") * F.count("*").over(Window.partitionBy("lang"))) / CELLS)
-    sources = sources.withColumn("blocks", blocks)
+    # A block's result has a row for each pair of sources, so it holds a few terms for each source at least.
+    many = F.count("*").over(Window.partitionBy("lang"))
+    sources = sources.withColumn("blocks", F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("terms") / F.greatest(F.lit(CELLS) / many, 4 * many))))
     shares = kept.join(sources, ["lang", "source"]).withColumn("p", _share(F.col("n"), "total", "terms"))
 
     term_key = F.xxhash64("term")
