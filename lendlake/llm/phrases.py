@@ -34,6 +34,7 @@ MAX_WORDS, LEAST_COUNT, TOP = 3, 10, 2000
 #: A phrase goes when a longer one around it has so many percent of its count.
 INSIDE_PERCENT = 50
 SHARD_BYTES = 1 << 22
+SLICES = 64
 
 #: Between two pieces of a text, and between two words.
 PIECE_END = np.zeros(256, bool)
@@ -194,9 +195,12 @@ def mine_phrases(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     answers = exchange.answer(groups.applyInArrow(ask, exchange.ASKED), np.add.reduceat)
     found = stored(groups.cogroup(answers.groupBy(exchange.GROUP)).applyInArrow(tell, FOUND), "phrases")
     sizes = found.filter("phrase is null").groupBy("lang").agg(F.sum("a").alias("n"))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = lambda *keys: Window.partitionBy("lang", *keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
     once = found.filter("phrase is not null").groupBy("lang", "phrase", "a", "l", "r", "score").agg(F.max("inside").alias("inside"))
-    ranked = once.filter("not inside").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    # Ranked in slices first, so that one task never gets all phrases of a language.
+    leading = (once.filter("not inside").withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+               .withColumn("rank", F.row_number().over(best("slice"))).filter(F.col("rank") <= top))
+    ranked = leading.withColumn("rank", F.row_number().over(best())).filter(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
