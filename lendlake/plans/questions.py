@@ -9,11 +9,11 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import text as T
-from lendlake.operators.sequence import previous_values
+from lendlake.operators.sequence import last_before, previous_values
 from lendlake.sources.tables import read_raw
 
 DEFAULT_SESSION = "default"
@@ -138,10 +138,8 @@ def question_context_frame(log: DataFrame) -> DataFrame:
     params = params.withColumn("_follows", F.coalesce(follows, F.lit(False)))
     turns = params.groupBy("session_id", "turn").agg(
         F.max_by(F.struct("intent", "_follows"), F.struct("sent_at", "message")).alias("said"))
-    order = Window.partitionBy("session_id").orderBy("turn")
-    topic = F.last(F.when(~F.col("said._follows"), F.col("said.intent")), ignorenulls=True)
-    before = turns.select("session_id", "turn", F.lag("said.intent").over(order).alias("previous_intent"),
-                          topic.over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_topic"))
+    before = last_before(turns, "session_id", "turn", {
+        "previous_intent": F.col("said.intent"), "_topic": F.when(~F.col("said._follows"), F.col("said.intent"))}).drop("said")
     reports = ~F.col("_topic").isin(T.UNMATCHED_INTENT, "individual_decision_redirect", "unsupported_domain")
     inherit = F.coalesce(F.col("_follows") & reports, F.lit(False))
     return params.join(before, ["session_id", "turn"]).select(

@@ -266,10 +266,12 @@ def rescore(df: DataFrame) -> DataFrame:
 def upsert(base: DataFrame, updates: DataFrame, key: str = "sk_id_curr") -> DataFrame:
     """Keyed merge: keys in `updates` take the update row, all other keys keep the base row.
 
-    `updates` must hold one row per key.  Applying the same updates twice gives the same table.
+    Of several update rows with one key the largest counts, compared column by column, so row order doesn't matter.
+    Applying the same updates twice gives the same table.
     """
-    kept = base.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*base.columns))
+    once = updates.groupBy(key).agg(F.max(F.struct(*[c for c in base.columns if c != key])).alias("newest")).select(key, "newest.*")
+    kept = base.join(once.select(key), key, "left_anti")
+    return kept.unionByName(once.select(*base.columns))
 
 
 def merge_into_table(spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "sk_id_curr") -> DataFrame:

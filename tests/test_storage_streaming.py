@@ -37,6 +37,15 @@ def test_upsert_newest_wins_and_is_idempotent(spark):
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
 
 
+def test_a_key_repeated_in_the_batch_gives_one_row(spark):
+    kind = "sk_id_curr bigint, default_probability double, risk_band string"
+    base = spark.createDataFrame([(1, 0.1, "Low"), (2, 0.2, "Low")], kind)
+    batch = [(2, 0.7, "High"), (2, 0.7, "High"), (2, 0.4, "Medium"), (3, None, None), (3, 0.5, "Medium")]
+    for rows in (batch, batch[::-1]):
+        out = scoring.upsert(base, spark.createDataFrame(rows, kind)).collect()
+        assert sorted(map(tuple, out)) == [(1, 0.1, "Low"), (2, 0.7, "High"), (3, 0.5, "Medium")]
+
+
 def _feed_rows(spark, rows):
     return spark.createDataFrame(rows, IR.RAW_SCHEMAS["installments_payments"])
 
