@@ -169,5 +169,11 @@ def income_threshold(text: Column) -> Column:
     return F.when(number != "", value * F.coalesce(mult, F.lit(1.0)))
 
 
+def asked_band(text: Column) -> Column:
+    """The risk band that a message speaks of ('high risk', 'the medium band'), the high one when it names none."""
+    band = F.regexp_extract(text, r"\b(high|medium|low)(?:est)?[- ](?:risk|band)", 1)
+    return F.when(band != "", F.initcap(band)).otherwise("High")
+
+
 # Openings and references that tie a message to the question before it.
 FOLLOW_UP_CUES = (r"^(?:and|but|now|only|just|same|what about|how about)\b", r"\b(?:those|them|that group|the rest|instead)\b")
