@@ -534,19 +534,19 @@ def default_rate_by_bureau_overdue(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- report extremes
 
 
-def extremes(report: DataFrame, name: str, segment: str, rate: str = "default_rate_pct",
+def extremes(report: DataFrame, name: Column | str, segment: str, rate: str = "default_rate_pct",
              count: str = "applicant_count") -> DataFrame:
-    """Highest and lowest segment of one grouped report by rate (ties: more applicants, then name)."""
+    """Highest and lowest segment by rate (ties: more applicants, then name) of a report, or of each that `name` tells apart."""
     seg = F.struct(F.col(segment).cast("string").alias("segment"), F.col(count).alias("applicant_count"),
                    F.col(rate).alias("default_rate_pct"))
-    picked = report.agg(
+    picked = report.groupBy((F.lit(name) if isinstance(name, str) else name).alias("report")).agg(
         F.max_by(seg, F.struct(F.col(rate), F.col(count), F.col(segment))).alias("highest"),
         F.min_by(seg, F.struct(F.col(rate), -F.col(count), F.col(segment))).alias("lowest"),
     )
     rows = picked.select(F.explode(F.array(
         F.struct(F.lit("highest").alias("extreme"), F.col("highest").alias("s")),
         F.struct(F.lit("lowest").alias("extreme"), F.col("lowest").alias("s")),
-    )).alias("e")).select(F.lit(name).alias("report"), "e.extreme", "e.s.segment", "e.s.applicant_count",
+    )).alias("e"), "report").select("report", "e.extreme", "e.s.segment", "e.s.applicant_count",
                           "e.s.default_rate_pct")
     # one plain sentence per row, e.g. "Highest default rate: Higher education (10.08% of 129 applicants)."
     sentence = F.format_string(
@@ -558,16 +558,19 @@ def extremes(report: DataFrame, name: str, segment: str, rate: str = "default_ra
 
 
 def segment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest and lowest default-rate segment of each segment report, with its applicant count."""
-    parts = [
-        extremes(default_rate_by_education(spark, data_dir, min_income=None), "education", "name_education_type"),
-        extremes(default_rate_by_income_tier(spark, data_dir), "income_tier", "income_tier"),
-        extremes(default_rate_by_leverage(spark, data_dir), "leverage", "leverage_bracket"),
-        extremes(default_rate_by_refusal_history(spark, data_dir), "refusal_history", "refusal_history_group"),
-        extremes(default_rate_by_delinquency_tier(spark, data_dir), "delinquency", "delinquency_tier"),
-        extremes(bureau_prior_history_profile(spark, data_dir), "credit_history", "credit_history_profile"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Highest and lowest default-rate segment of each segment report, from one pass over the applicants."""
+    segments = {
+        "education": F.col("name_education_type"),
+        "income_tier": income_tier("amt_income_total"),
+        "leverage": leverage_bracket("credit_income_ratio"),
+        "refusal_history": refusal_history_group("prev_app_count", "prev_refusal_rate"),
+        "delinquency": delinquency_tier("late_payment_ratio"),
+        "credit_history": history_profile("bureau_credit_count", "prev_app_count"),
+    }
+    # without a known ratio of loan to income there is no leverage bracket
+    row = lambda name: F.struct(F.lit(name).alias("report"), segments[name].alias("segment"))
+    rows = F.array_compact(F.array(*[
+        F.when(F.col("credit_income_ratio").isNotNull(), row(name)) if name == "leverage" else row(name) for name in segments]))
+    per_segment = analytics_frame(spark, data_dir).select("target", F.inline(rows)).groupBy("report", "segment").agg(
+        F.count(F.lit(1)).alias("applicant_count"), rate_pct().alias("default_rate_pct"))
+    return extremes(per_segment, F.col("report"), "segment")
