@@ -24,35 +24,44 @@ def read_history(spark: SparkSession, log_dir: str) -> DataFrame | None:
     return spark.read.parquet(*parts.values()) if parts else None
 
 
-def append_delivery(delivery: DataFrame, log_dir: str, name: str) -> None:
-    """Add the payments of a delivery that the history doesn't hold, with their earliest landing time.
+def new_payments(rows: DataFrame, log_dir: str) -> DataFrame:
+    """The different payments of `rows` that the history doesn't hold, with their earliest landing time.
 
     A payment is a row without its landing time; NULL equals NULL and NaN equals NaN.
     """
-    spark = delivery.sparkSession
-    if storage.snapshot_exists(spark, log_dir, name):
-        return
-    payment = [c for c in delivery.columns if c != LANDED]
-    new = delivery.groupBy(*payment).agg(F.min(LANDED).alias(LANDED))
-    history = read_history(spark, log_dir)
+    payment = [c for c in rows.columns if c != LANDED]
+    new = rows.groupBy(*payment).agg(F.min(LANDED).alias(LANDED))
+    history = read_history(rows.sparkSession, log_dir)
     if history is not None:
         known = history.select(*[F.col(c).alias(f"known_{c}") for c in payment])
         new = new.join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in payment], "left_anti")
-    storage.write_snapshot(new.select(*delivery.columns), log_dir, name)
+    return new.select(*rows.columns)
+
+
+def append_delivery(delivery: DataFrame, log_dir: str, name: str) -> None:
+    """Add the payments of a delivery that the history doesn't hold, with their earliest landing time."""
+    if not storage.snapshot_exists(delivery.sparkSession, log_dir, name):
+        storage.write_snapshot(new_payments(delivery, log_dir), log_dir, name)
 
 
 def append_deliveries(feed: DataFrame, log_dir: str) -> DataFrame:
     """Append the feed's deliveries, one for each landing date, and report the rows of each.
 
-    The feed is stored in landing order, so the date's bounds let a scan skip the other deliveries.
+    A payment belongs to the first delivery that brings it, so one pass over the feed finds what each delivery adds.  That
+    is set down by date; the deliveries are then committed one after the other, each reading its own rows alone.
     """
     spark = feed.sparkSession
     day = F.to_date(LANDED).alias("delivery_date")
     received = feed.groupBy(day).agg(F.count(F.lit(1)).alias("rows_received"))
-    for r in received.select("delivery_date").orderBy("delivery_date").toLocalIterator():
-        begin = datetime.datetime.combine(r.delivery_date, datetime.time())
-        landed = (F.col(LANDED) >= F.lit(begin)) & (F.col(LANDED) < F.lit(begin + datetime.timedelta(days=1)))
-        append_delivery(feed.filter(landed), log_dir, r.delivery_date.isoformat())
+    stored = [datetime.date.fromisoformat(name) for name in storage.committed_snapshots(spark, log_dir)]
+    days = [r.delivery_date for r in received.select("delivery_date").orderBy("delivery_date").toLocalIterator()]
+    missing = sorted(set(days) - set(stored))
+    if missing:
+        late = feed.filter(~F.to_date(LANDED).isin(stored)) if stored else feed
+        by_day = new_payments(late, log_dir).select("*", day).repartitionByRange(LANDED, feed.columns[0])
+        found = spark.read.schema(by_day.schema).parquet(storage.write_snapshot(by_day, f"{log_dir}/found", partition_by=("delivery_date",)))
+        for date in missing:
+            storage.write_snapshot(found.filter(F.col("delivery_date") == date).select(*feed.columns), log_dir, date.isoformat())
     history = read_history(spark, log_dir)
     stored = (feed.limit(0) if history is None else history).groupBy(day).agg(F.count(F.lit(1)).alias("rows_appended"))
     appended = F.coalesce("rows_appended", F.lit(0).cast("bigint"))

@@ -71,6 +71,20 @@ def test_payments_are_stored_once(spark):
     assert {str(tuple(r)[:-1]): r.LOAD_TS for r in history.collect()} == first and history.columns == feed.columns
 
 
+def test_a_backlog_of_deliveries_is_compared_with_the_history_once(spark):
+    begin = datetime(2026, 1, 1)
+    rows = [(k % 40, 1, 1.0, 1, -5.0, 1.0, 10.0, None, begin + timedelta(hours=6 * k)) for k in range(96)]
+    log, jobs = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for last in (8, 24):
+        spark.sparkContext.setJobGroup(f"{log}/{last}", "deliveries")
+        report = payments.append_deliveries(spark.createDataFrame(rows[:4 * last], RAW_SCHEMAS["installments_payments"]), log)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{log}/{last}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.rows_appended for r in report.orderBy("delivery_date").collect()] == [4] * 10 + [0] * 14
+    # Sixteen deliveries against eight: each further one costs a job of its own and no more.
+    assert jobs[1] - jobs[0] <= 8 + 6
+
+
 def test_briefing_holds_its_figures_in_order(spark, sf001):
     rows = {r.topic: r for r in briefing.portfolio_briefing(spark, sf001).collect()}
     assert set(rows) == {"portfolio", "risk_bands", "income", "credit"}
