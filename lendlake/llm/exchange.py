@@ -63,6 +63,12 @@ def questions(group: int, keys: np.ndarray, facts: np.ndarray, parts: int, bits:
         "facts": pa.array([pack(facts[r]) for r in rows], pa.binary())})
 
 
+def read_questions(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(keys, facts) of each row that asks."""
+    sizes = table["n"].to_pylist()
+    return [(np.cumsum(unpack(k.as_py(), n), dtype=np.uint64), unpack(f.as_py(), n)) for k, f, n in zip(table["keys"], table["facts"], sizes)]
+
+
 def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], topic: int = 0,
            sums: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Answers for all questions: `combine(facts, first)` gives one value for each run of facts of equal keys.
@@ -72,8 +78,7 @@ def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndar
 
     def run(table: pa.Table) -> pa.Table:
         sizes = table["n"].to_numpy()
-        keys = np.concatenate([np.cumsum(unpack(k.as_py(), n), dtype=np.uint64) for k, n in zip(table["keys"], sizes)])
-        facts = np.concatenate([unpack(f.as_py(), n) for f, n in zip(table["facts"], sizes)])
+        keys, facts = (np.concatenate(column) for column in zip(*read_questions(table)))
         order = np.argsort(keys)
         keys, facts = keys[order], facts[order]
         new = np.ones(len(keys), bool)
